@@ -159,3 +159,24 @@ def revenue_by_channel_month(spark: SparkSession, root: str) -> DataFrame:
         (F.count("micros") / F.count(F.lit(1))).cast("double").alias("conversion"),
         (F.coalesce(F.sum("micros"), F.lit(0)).cast("double") / F.lit(1e6)).alias("revenue"),
     )
+
+
+def approx_daily_customers(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct cookies and identified customers per session day.
+    Copies of a session do not change distinct counts, so no de-duplication
+    shuffle is needed: one HyperLogLog++ aggregation with map-side combine."""
+    from shopsignal.operators.sketches import approx_distinct
+
+    s = _sessions(spark, root).select(
+        session_date("date").alias("date"), "fullVisitorId", login_id("customDimensions").alias("_id")
+    )
+    return approx_distinct(s, "date", {"est_cookies": F.col("fullVisitorId"), "est_customers": F.col("_id")}, rsd)
+
+
+def approx_top_visitors(spark: SparkSession, root: str, n: int = 10, capacity: int = 5000) -> DataFrame:
+    """Cookies with the most exported rows (bots, shop tablets), from per-partition
+    bounded-memory summaries."""
+    from shopsignal.operators.sketches import heavy_hitters
+
+    hh = heavy_hitters(_sessions(spark, root), "fullVisitorId", n, capacity)
+    return hh.withColumnRenamed("est", "est_sessions")
