@@ -73,8 +73,15 @@ def feature_stages(numeric: tuple[str, ...] = NUMERIC, one_hot: bool = False) ->
     stages = [prep, indexer]
     cat_cols = [f"{c}__idx" for c in CATEGORICAL]
     if one_hot:
+        # Arithmetic drops the indexers' label metadata, whose names may be empty
+        # strings; the encoder then sizes each column from the data instead.
+        codes = ", ".join(f"`{c}__idx` + 0.0 AS `{c}__code`" for c in CATEGORICAL)
+        stages.append(SQLTransformer(statement=f"SELECT *, {codes} FROM __THIS__"))
         enc = OneHotEncoder(
-            inputCols=cat_cols, outputCols=[f"{c}__vec" for c in CATEGORICAL], handleInvalid="keep", dropLast=False
+            inputCols=[f"{c}__code" for c in CATEGORICAL],
+            outputCols=[f"{c}__vec" for c in CATEGORICAL],
+            handleInvalid="keep",
+            dropLast=False,
         )
         stages.append(enc)
         cat_cols = [f"{c}__vec" for c in CATEGORICAL]

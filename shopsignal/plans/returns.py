@@ -293,3 +293,20 @@ def threshold_max_f1(spark: SparkSession, root: str) -> DataFrame:
     """Precision, recall and F1 at every discount threshold, marking the best F1."""
     lines = _valid_lines(Tables(spark, root), ("Stato",)).withColumn("discount", discount_rate())
     return MT.threshold_table(lines, "discount", "FlagReso")
+
+
+def behaviour_return_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Return rate of in-scope lines by product zooms and return-policy views in
+    the purchase session."""
+    tt = training_frame(Tables(spark, root))
+    zoom = F.col("zoomOpenCount")
+    bucket = (
+        F.when(zoom.isNull(), "none").when(zoom >= 4, "4+").otherwise(zoom.cast("string")).alias("zoom_bucket")
+    )
+    policy = F.when(F.col("returnPolicyCount").isNotNull(), F.col("returnPolicyCount") > 0).alias("policy_viewed")
+    agg = tt.groupBy(bucket, policy).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("is_returned").alias("flagged_lines"),
+        F.count_if(F.col("is_returned") == 1).alias("returned_lines"),
+    )
+    return agg.withColumn("return_rate", F.try_divide(F.col("returned_lines").cast("double"), F.col("flagged_lines")))

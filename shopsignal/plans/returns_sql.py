@@ -116,3 +116,15 @@ f AS (
 )
 SELECT *, threshold = (SELECT threshold FROM f ORDER BY f1 DESC, threshold DESC LIMIT 1) AS is_best FROM f
 """
+
+BEHAVIOUR_RETURN_RATES = (
+    _TRAINING
+    + """
+    SELECT CASE WHEN zoomOpenCount IS NULL THEN 'none' WHEN zoomOpenCount >= 4 THEN '4+'
+                ELSE zoomOpenCount::VARCHAR END AS zoom_bucket,
+           CASE WHEN returnPolicyCount IS NOT NULL THEN returnPolicyCount > 0 END AS policy_viewed,
+           count(*) AS lines, count(is_returned) AS flagged_lines,
+           count(*) FILTER (WHERE is_returned = 1) AS returned_lines,
+           (count(*) FILTER (WHERE is_returned = 1)) / nullif(count(is_returned), 0) AS return_rate
+    FROM training GROUP BY 1, 2"""
+)
