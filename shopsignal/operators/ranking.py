@@ -55,6 +55,7 @@ def cumulative_before(
     group_col: str | None = None,
     tiebreak: list[str] | tuple[str, ...] = (),
     buckets: int = 64,
+    bounds: list | dict | None = None,
 ) -> DataFrame:
     """For each row add `<name>_before` (sum of `expr` over rows ordered strictly
     before it within its group) and `<name>_total` (sum over the group).
@@ -62,10 +63,19 @@ def cumulative_before(
     Rows are ordered by `order_col`, then `tiebreak`; that order must be total
     within a group (callers pass distinct values or a unique key). `order_col`
     must be numeric, a date or a timestamp, and never NULL.
+
+    `bounds` may pass precomputed range boundaries (a list, or a dict per
+    group); an empty list puts every row in one range, which callers use when
+    they know the input is small.
     """
     names = list(sums)
     d = df.withColumns({f"_s_{n}": (F.col(e) if isinstance(e, str) else e) for n, e in sums.items()})
-    per_group, flat = _bucket_bounds(d, order_col, group_col, buckets)
+    if bounds is None:
+        per_group, flat = _bucket_bounds(d, order_col, group_col, buckets)
+    elif isinstance(bounds, dict):
+        per_group, flat = bounds, None
+    else:
+        per_group, flat = None, list(bounds)
     d = d.withColumn("_bucket", _bucket_expr(order_col, group_col, per_group, flat))
 
     gcols = [group_col] if group_col else []
@@ -128,6 +138,7 @@ def order_statistics(
     positions: dict[int, Column],
     group_col: str | None = None,
     buckets: int = 64,
+    bounds: list | dict | None = None,
 ) -> DataFrame:
     """The value at 1-based sorted positions of a multiset given as distinct values with counts.
 
@@ -135,7 +146,7 @@ def order_statistics(
     refer to `_n`, the total count of the group. Returns one row per (group, j):
     the smallest value whose cumulative count reaches m_j.
     """
-    c = cumulative_before(value_counts, value_col, {"_k": F.col(count_col)}, group_col, (), buckets)
+    c = cumulative_before(value_counts, value_col, {"_k": F.col(count_col)}, group_col, (), buckets, bounds)
     c = c.withColumnRenamed("_k_total", "_n")
     js = F.array(*[F.struct(F.lit(j).alias("j"), m.cast("long").alias("m")) for j, m in positions.items()])
     hits = F.filter(

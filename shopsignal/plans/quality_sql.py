@@ -43,9 +43,9 @@ SELECT ID_RigheOrdini, len(reasons) = 0 AS is_valid, reasons FROM r
 
 _DECIDING = """
 dec AS (
-  SELECT ID_RigheOrdini, arg_max(Operazione, (DataAggiornamento, CASE WHEN Operazione = 'D' THEN 1 ELSE 0 END,
+  SELECT ID_RigheOrdini, arg_max_null(Operazione, (DataAggiornamento, CASE WHEN Operazione = 'D' THEN 1 ELSE 0 END,
                                               coalesce(FlagReso, -2147483648))) AS op,
-         arg_max(FlagReso, (DataAggiornamento, CASE WHEN Operazione = 'D' THEN 1 ELSE 0 END,
+         arg_max_null(FlagReso, (DataAggiornamento, CASE WHEN Operazione = 'D' THEN 1 ELSE 0 END,
                             coalesce(FlagReso, -2147483648))) AS flag
   FROM order_row_changes GROUP BY 1
 ),

@@ -11,11 +11,11 @@ _TRAINING = (
     .replace(" p AS (", " hp AS (").replace("FROM p WHERE", "FROM hp WHERE")
     + f""",
     hist AS (
-      SELECT order_no AS h_order_no, arg_min(order_seq, (order_seq, customer_id, order_date, promo, device)) AS order_seq,
-             arg_min(device, (order_seq, customer_id, order_date, promo, device)) AS device,
-             arg_min((order_date - previous_date)::INT, (order_seq, customer_id, order_date, promo, device)) AS days_since_last,
-             arg_min((order_date - first_date)::INT, (order_seq, customer_id, order_date, promo, device)) AS days_since_first,
-             arg_min(prior_returns, (order_seq, customer_id, order_date, promo, device)) AS prior_returns
+      SELECT order_no AS h_order_no, arg_min_null(order_seq, (order_seq, customer_id, order_date, promo, device)) AS order_seq,
+             arg_min_null(device, (order_seq, customer_id, order_date, promo, device)) AS device,
+             arg_min_null((order_date - previous_date)::INT, (order_seq, customer_id, order_date, promo, device)) AS days_since_last,
+             arg_min_null((order_date - first_date)::INT, (order_seq, customer_id, order_date, promo, device)) AS days_since_first,
+             arg_min_null(prior_returns, (order_seq, customer_id, order_date, promo, device)) AS prior_returns
       FROM seq GROUP BY 1
     ),
     beh AS ({BEHAVIOUR_COUNTS}),
