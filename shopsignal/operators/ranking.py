@@ -157,3 +157,62 @@ def order_statistics(
         c.select(*gcols, value_col, F.explode(hits).alias("_j"))
         .select(*gcols, F.col("_j.j").alias("j"), F.col(value_col).alias("value"))
     )
+
+
+# ---------------------------------------------------------------- hot groups
+#
+# A window partitioned by a key sorts each key's rows in one task. When one key
+# holds a large share of the rows (a shop account used for every phone order, a
+# guest id), that task does not scale out. Such "hot" groups are cut into
+# ranges of their sort key instead: at most `HOT_SPLITS` groups can exceed
+# total / HOT_SPLITS rows, and their ranges number at most 2 * HOT_SPLITS, so
+# the range table is small whatever the data size.
+
+HOT_FLOOR = 1_000_000
+HOT_SPLITS = 4096
+SAMPLES_PER_RANGE = 16
+
+
+def hot_groups(df: DataFrame, group_col: str, floor: int = HOT_FLOOR, splits: int = HOT_SPLITS) -> tuple[list, int]:
+    """Groups with more than max(floor, ceil(rows / splits)) rows, as
+    [(key, rows)], and that row limit. NULL keys are never hot (callers drop them)."""
+    per = df.where(F.col(group_col).isNotNull()).groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
+    stats = per.agg(F.sum("_n").alias("total"), F.max("_n").alias("top")).first()
+    if stats is None or stats["top"] is None or stats["top"] <= floor:
+        return [], floor
+    limit = max(floor, -(-stats["total"] // splits))
+    rows = per.where(F.col("_n") > limit).limit(splits + 1).collect()
+    return [(r[group_col], r["_n"]) for r in rows], limit
+
+
+def hot_ranges(
+    df: DataFrame,
+    group_col: str,
+    order_cols: list[str] | tuple[str, ...],
+    hot: list,
+    rows_per_range: int,
+    seed: int = 17,
+) -> DataFrame:
+    """Range boundaries for each hot group: a small table (group_col, _bounds),
+    `_bounds` a sorted array of sort-key structs, about `rows_per_range` rows of
+    the group between two boundaries. The keys come from a sample, sorted in
+    Spark; the table is collected and rebuilt so every later use sees the same
+    boundaries. The sort key must be unique within a group."""
+    fractions = {}
+    for key, n in hot:
+        ranges = -(-n // rows_per_range)
+        fractions[key] = min(1.0, SAMPLES_PER_RANGE * ranges / n)
+    key = F.struct(*[F.col(c) for c in order_cols]).alias("_k")
+    sample = df.sampleBy(group_col, fractions, seed).select(group_col, key)
+    step = SAMPLES_PER_RANGE
+    bounds = sample.groupBy(group_col).agg(
+        F.filter(F.sort_array(F.collect_list("_k")), lambda k, i: (i + 1) % step == 0).alias("_bounds")
+    )
+    spark = df.sparkSession
+    return spark.createDataFrame(bounds.collect(), schema=bounds.schema)
+
+
+def range_index(bounds_col: str, order_cols: list[str] | tuple[str, ...]) -> Column:
+    """Number of boundaries below the row's sort key: the row's range within its group."""
+    key = F.struct(*[F.col(c) for c in order_cols])
+    return F.size(F.filter(F.col(bounds_col), lambda b: b < key))

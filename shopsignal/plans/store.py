@@ -18,7 +18,7 @@ from shopsignal.functions import (
 from shopsignal.operators import baskets as B
 from shopsignal.operators import history as H
 from shopsignal.operators import star as ST
-from shopsignal.plans.storage import new_location, write_table
+from shopsignal.plans.storage import materialize, new_location, write_table
 from shopsignal.sources import Tables
 
 
@@ -205,11 +205,13 @@ def customer_purchases(t: Tables, history: ST.HistoryScope | None = None) -> Dat
     """Purchases of known customers with a date, sequenced per customer.
 
     Orders without a customer are removed before the windows: otherwise every
-    guest order would land in one window partition."""
+    guest order would land in one window partition. The purchases are
+    materialized once, since the hot-customer check, the range sample and the
+    windows each read them."""
     lines = _purchase_lines(t, history).where(
         F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
     )
-    return H.add_sequence(H.purchases(lines))
+    return H.add_sequence(materialize(H.purchases(lines)))
 
 
 def order_sequence(spark: SparkSession, root: str) -> DataFrame:
