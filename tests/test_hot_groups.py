@@ -1,7 +1,9 @@
-"""Purchase history with hot customers cut into ranges, against brute force."""
+"""Purchase history and basket features with hot groups cut into ranges,
+against the single-window results on inputs the tests build."""
 
 import datetime as dt
 
+from shopsignal.operators import baskets as B
 from shopsignal.operators import history as H
 from shopsignal.operators import ranking as R
 
@@ -66,3 +68,29 @@ def test_split_sequence_is_a_permutation_per_customer(spark):
 def test_no_hot_groups_below_floor(spark):
     hot, limit = R.hot_groups(_purchases(spark), "customer_id")
     assert hot == [] and limit == R.HOT_FLOOR
+
+
+LINES = "ID_RigheOrdini long, order_no string, product_code string"
+
+
+def _lines(spark):
+    rows = []
+    # A bulk order of 300 lines with repeated and NULL products.
+    for i in range(300):
+        rows.append((10_000 - 7 * i, "BULK", None if i % 13 == 0 else f"P{i % 40:02d}"))
+    # Lines without an order number are orders of their own.
+    rows += [(1, None, "P01"), (2, None, "P01"), (3, "  ", None)]
+    # Small orders, one with a repeated product.
+    rows += [(20, "A", "P01"), (21, "A", "P01"), (22, "A", "P02"), (30, "B", None)]
+    return spark.createDataFrame(rows, LINES).repartition(4)
+
+
+def test_basket_split_matches_single_window(spark):
+    cols = ("ID_RigheOrdini", "order_no", "line_no", "basket_size", "has_repeat_product")
+    lines = _lines(spark)
+    split = B.add_basket_features(lines, hot_floor=10).select(*cols).collect()
+    plain = B._features_small(lines.withColumn("_order", B._order_key("order_no")), "product_code")
+    plain = plain.select(*cols).collect()
+    assert sorted(map(tuple, split)) == sorted(map(tuple, plain))
+    bulk = sorted((r["ID_RigheOrdini"], r["line_no"]) for r in split if r["order_no"] == "BULK")
+    assert [n for _, n in bulk] == list(range(1, 301))
