@@ -39,25 +39,25 @@ def custom_dimension_value(spark: SparkSession, root: str, index: int = 48) -> D
 
 def rfm_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per identified customer over all shards: last date, recency, count and spend."""
-    return R.rfm_metrics(S.identified_transactions(_sessions(spark, root)))
+    return R.rfm_metrics(S.identified_transactions(_sessions(spark, root)), store=materialize)
 
 
 def rfm_breaks(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Exact RFM class boundaries over all shards."""
-    m = materialize(R.rfm_metrics(S.identified_transactions(_sessions(spark, root))))
+    m = R.rfm_metrics(S.identified_transactions(_sessions(spark, root)), store=materialize)
     return R.rfm_breaks(m, k)
 
 
 def approx_rfm_breaks(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Sketch-based RFM class boundaries (rank error <= 0.1% of customers)."""
-    m = R.rfm_metrics(S.identified_transactions(_sessions(spark, root)))
+    m = R.rfm_metrics(S.identified_transactions(_sessions(spark, root)), store=materialize)
     return R.approx_rfm_breaks(m, k, accuracy=1000)
 
 
 def score_transactions(transactions: DataFrame, k: int = 5, as_of=None) -> DataFrame:
     """Metrics, exact boundaries and classes. The metrics are materialised once and
     both the boundary pass and the class projection read that copy."""
-    m = materialize(R.rfm_metrics(transactions, as_of))
+    m = R.rfm_metrics(transactions, as_of, store=materialize)
     bounds = R.collect_breaks(R.rfm_breaks(m, k))
     return R.rfm_classes(m, bounds).select(
         "id", "last_date", "recency_days", "frequency", "monetary", "r_class", "f_class", "m_class"
