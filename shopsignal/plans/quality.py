@@ -133,7 +133,7 @@ def order_rows_upsert(spark: SparkSession, root: str, out_root: str | None = Non
     t = Tables(spark, root)
     location = new_location(spark, "order_rows_current", out_root)
     state = merge_change_batch(spark, ST.distinct_lines(t.order_rows), t.order_row_changes, location, batch_id=0)
-    return state
+    return write_table(state, f"{location}/lines")
 
 
 def return_rate_current_by_month(spark: SparkSession, root: str) -> DataFrame:

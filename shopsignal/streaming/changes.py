@@ -16,22 +16,28 @@ DECISION_SCHEMA = "ID_RigheOrdini bigint, decision struct<ts: timestamp, is_dele
 def merge_change_batch(
     spark: SparkSession, lines: DataFrame, changes: DataFrame, location: str, batch_id: int
 ) -> DataFrame:
-    """Fold one batch of changes into the stored deciding change per line and
-    commit the current line table as version `batch_id`.
+    """Fold one batch of changes into the stored deciding change per line,
+    committed as version `batch_id` of `<location>/decisions`, and return the
+    current lines.
 
-    State kept: `<location>/decisions` (deciding change time, kind and flag per
-    line) and `<location>/lines` (the current lines). Replaying a batch id that
-    is already committed changes nothing."""
+    Only the decision table is written: it holds one row per changed line, so
+    a batch never rewrites the unchanged lines. The current lines are the lines
+    joined with the decisions when read. Replaying a batch id that is already
+    committed changes nothing."""
     decisions_t = VersionedTable(spark, f"{location}/decisions")
-    lines_t = VersionedTable(spark, f"{location}/lines")
-    done = lines_t.committed_attempt(batch_id)
-    if done is not None:
-        return spark.read.parquet(done)
-    prev = decisions_t.read(before=batch_id)
-    batch = C.deciding_changes(changes)
-    merged = batch if prev is None else C.merge_decisions(prev, batch)
-    merged = decisions_t.commit(batch_id, merged)
-    return lines_t.commit(batch_id, C.apply_decisions(lines, merged))
+    done = decisions_t.committed_attempt(batch_id)
+    if done is None:
+        prev = decisions_t.read(before=batch_id)
+        batch = C.deciding_changes(changes)
+        merged = batch if prev is None else C.merge_decisions(prev, batch)
+        decisions_t.commit(batch_id, merged)
+    return current_lines(spark, lines, location)
+
+
+def current_lines(spark: SparkSession, lines: DataFrame, location: str) -> DataFrame:
+    """The lines with the latest committed decisions applied."""
+    decisions = VersionedTable(spark, f"{location}/decisions").read()
+    return lines if decisions is None else C.apply_decisions(lines, decisions)
 
 
 def stream_order_rows_upsert(
@@ -58,5 +64,4 @@ def stream_order_rows_upsert(
 
     q = feed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
-    out = VersionedTable(spark, f"{location}/lines").read()
-    return out if out is not None else lines
+    return current_lines(spark, lines, location)

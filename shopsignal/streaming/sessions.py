@@ -10,10 +10,14 @@ order. Each micro-batch:
    the stream runs);
 3. commits the new keys together with its output in one batch commit.
 
-Outputs are either appended per batch (the transaction log) or merged into a
-keyed table that is rewritten as a new version per batch (metrics, daily
-revenue, behaviour counts). A replayed batch id is skipped, and a day stays
-open to late sessions for as long as they keep coming.
+Outputs are either appended per batch (the transaction log) or kept as a
+keyed table (metrics, daily revenue, behaviour counts). A keyed table is
+merged on read: each batch writes only its own aggregate, every
+`compact_every`-th batch writes the whole table instead, and the current table
+is the latest such snapshot combined with the batch aggregates after it. The
+combine step is a per-key sum or maximum, so order does not matter. A replayed
+batch id is skipped, and a day stays open to late sessions for as long as they
+keep coming.
 """
 
 from __future__ import annotations
@@ -134,6 +138,29 @@ def stream_session_transactions(
     return out.drop("batch", "attempt")
 
 
+# Every this many batches a keyed table is written whole, which bounds how many
+# batch aggregates a read has to combine.
+COMPACT_EVERY = 16
+
+
+def _is_snapshot(batch_id: int, compact_every: int) -> bool:
+    return batch_id % compact_every == compact_every - 1
+
+
+def current_table(
+    log: BatchLog, combine: Callable[[DataFrame], DataFrame], compact_every: int, before: int | None = None
+) -> DataFrame | None:
+    """The keyed table as of the committed batches (before `before`): the latest
+    snapshot combined with the batch aggregates after it."""
+    done = {b: a for b, a in log.committed().items() if before is None or b < before}
+    if not done:
+        return None
+    snapshots = [b for b in done if _is_snapshot(b, compact_every)]
+    start = max(snapshots) if snapshots else min(done)
+    paths = [log.path("out", b, done[b]) for b in sorted(done) if b >= start]
+    return combine(log.spark.read.parquet(*paths))
+
+
 def _merge_table(
     spark: SparkSession,
     source_dir: str,
@@ -142,26 +169,33 @@ def _merge_table(
     columns: dict,
     prefilter,
     aggregate: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    combine: Callable[[DataFrame], DataFrame],
     max_files_per_trigger: int,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame | None:
     log = BatchLog(spark, location)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         def emit(new: DataFrame, path: str) -> None:
             delta = aggregate(new)
-            prev = log.latest("out", before=batch_id)
-            table = delta if prev is None else merge(prev, delta)
-            table.write.parquet(path)
+            if _is_snapshot(batch_id, compact_every):
+                prev = current_table(log, combine, compact_every, before=batch_id)
+                delta = delta if prev is None else combine(prev.unionByName(delta))
+            delta.write.parquet(path)
 
         process_batch(spark, batch, batch_id, log, columns, emit, prefilter)
 
     _run(spark, source_dir, checkpoint, handler, max_files_per_trigger)
-    return log.latest("out")
+    return current_table(log, combine, compact_every)
 
 
 def stream_customer_rfm_metrics(
-    spark: SparkSession, source_dir: str, location: str, checkpoint: str, max_files_per_trigger: int = 7
+    spark: SparkSession,
+    source_dir: str,
+    location: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 7,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Per-customer last date, purchase count and spend, upserted each batch."""
     columns = {"id": login_id("customDimensions"), "micros": S.REVENUE, "date": session_date("date")}
@@ -171,14 +205,14 @@ def stream_customer_rfm_metrics(
             F.max("date").alias("last_date"), F.count(F.lit(1)).alias("frequency"), F.sum("micros").alias("micros")
         )
 
-    def merge(prev: DataFrame, delta: DataFrame) -> DataFrame:
-        both = prev.unionByName(delta)
-        return both.groupBy("id").agg(
+    def combine(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("id").agg(
             F.max("last_date").alias("last_date"), F.sum("frequency").alias("frequency"), F.sum("micros").alias("micros")
         )
 
     t = _merge_table(
-        spark, source_dir, location, checkpoint, columns, F.col(S.REVENUE) > 0, aggregate, merge, max_files_per_trigger
+        spark, source_dir, location, checkpoint, columns, F.col(S.REVENUE) > 0, aggregate, combine,
+        max_files_per_trigger, compact_every,
     )
     schema = "id string, last_date date, frequency bigint, monetary double"
     if t is None:
@@ -187,7 +221,12 @@ def stream_customer_rfm_metrics(
 
 
 def stream_daily_revenue(
-    spark: SparkSession, source_dir: str, location: str, checkpoint: str, max_files_per_trigger: int = 7
+    spark: SparkSession,
+    source_dir: str,
+    location: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 7,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Purchases and revenue per session day; late sessions update their own day."""
     rev = F.col(S.REVENUE)
@@ -198,12 +237,12 @@ def stream_daily_revenue(
             F.count("micros").alias("purchases"), F.coalesce(F.sum("micros"), F.lit(0)).alias("micros")
         )
 
-    def merge(prev: DataFrame, delta: DataFrame) -> DataFrame:
-        return prev.unionByName(delta).groupBy("date").agg(
-            F.sum("purchases").alias("purchases"), F.sum("micros").alias("micros")
-        )
+    def combine(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("date").agg(F.sum("purchases").alias("purchases"), F.sum("micros").alias("micros"))
 
-    t = _merge_table(spark, source_dir, location, checkpoint, columns, None, aggregate, merge, max_files_per_trigger)
+    t = _merge_table(
+        spark, source_dir, location, checkpoint, columns, None, aggregate, combine, max_files_per_trigger, compact_every
+    )
     schema = "date date, purchases bigint, revenue double"
     if t is None:
         return spark.createDataFrame([], schema)
@@ -211,7 +250,12 @@ def stream_daily_revenue(
 
 
 def stream_behaviour_counts(
-    spark: SparkSession, source_dir: str, location: str, checkpoint: str, max_files_per_trigger: int = 7
+    spark: SparkSession,
+    source_dir: str,
+    location: str,
+    checkpoint: str,
+    max_files_per_trigger: int = 7,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Zoom and return-policy counts per (hashed e-mail, order number), upserted each batch."""
     columns = {
@@ -229,12 +273,14 @@ def stream_behaviour_counts(
             .agg(F.sum("zoom").alias("zoomOpenCount"), F.sum("policy").alias("returnPolicyCount"))
         )
 
-    def merge(prev: DataFrame, delta: DataFrame) -> DataFrame:
-        return prev.unionByName(delta).groupBy("emailHashed", "transactionId").agg(
+    def combine(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("emailHashed", "transactionId").agg(
             F.sum("zoomOpenCount").alias("zoomOpenCount"), F.sum("returnPolicyCount").alias("returnPolicyCount")
         )
 
-    t = _merge_table(spark, source_dir, location, checkpoint, columns, None, aggregate, merge, max_files_per_trigger)
+    t = _merge_table(
+        spark, source_dir, location, checkpoint, columns, None, aggregate, combine, max_files_per_trigger, compact_every
+    )
     schema = "emailHashed string, transactionId string, zoomOpenCount bigint, returnPolicyCount bigint"
     if t is None:
         return spark.createDataFrame([], schema)
