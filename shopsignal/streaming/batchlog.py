@@ -4,6 +4,10 @@ Each batch attempt writes under `<location>/<kind>/batch=<N>/attempt=<id>/`
 and becomes visible only when `<location>/commits/batch=<N>/_COMMITTED-<id>`
 exists. A replayed batch id that is already committed is skipped; files of
 attempts that died are never read and never deleted.
+
+One streaming query writes a log. It lists the commits once and then keeps
+its own copy up to date, so a long-running stream does not list every earlier
+batch at every new one.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ class BatchLog:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._done: dict[int, str] | None = None
 
     def _fs(self, path: str):
         jvm = self.spark._jvm
@@ -28,6 +33,11 @@ class BatchLog:
 
     def committed(self) -> dict[int, str]:
         """{batch id: winning attempt id} for every committed batch."""
+        if self._done is None:
+            self._done = self._list_commits()
+        return dict(self._done)
+
+    def _list_commits(self) -> dict[int, str]:
         fs, root = self._fs(f"{self.location}/commits")
         if not fs.exists(root):
             return {}
@@ -52,6 +62,8 @@ class BatchLog:
     def commit(self, batch: int, attempt: str) -> None:
         fs, marker = self._fs(f"{self.location}/commits/batch={batch}/{_MARK}{attempt}")
         fs.createNewFile(marker)
+        if self._done is not None:
+            self._done.setdefault(batch, attempt)
 
     def read(self, kind: str, schema, before: int | None = None, where=None) -> DataFrame | None:
         """Rows of `kind` from committed attempts (of batches before `before`).
@@ -72,6 +84,34 @@ class BatchLog:
             df = df.where(where)
         return df
 
+    def write_by_key(self, df: DataFrame, kind: str, key_col: str, batch: int, attempt: str) -> None:
+        """Append `df` as `<location>/<kind>/<key_col>=<v>/batch=<N>/attempt=<id>/`:
+        the key first, so a reader lists only the keys it looks up."""
+        out = df.withColumns({"batch": F.lit(batch).cast("long"), "attempt": F.lit(attempt)})
+        out.write.mode("append").partitionBy(key_col, "batch", "attempt").parquet(f"{self.location}/{kind}")
+
+    def read_by_key(
+        self, kind: str, schema, key_col: str, values: list, before: int | None = None
+    ) -> DataFrame | None:
+        """Committed rows of `kind` (of batches before `before`) for the given key
+        values, listing only those values' folders."""
+        done = {b: a for b, a in self.committed().items() if before is None or b < before}
+        if not done:
+            return None
+        root = f"{self.location}/{kind}"
+        paths = []
+        for v in values:
+            name = "__HIVE_DEFAULT_PARTITION__" if v is None else str(v)
+            path = f"{root}/{key_col}={name}"
+            fs, p = self._fs(path)
+            if fs.exists(p):
+                paths.append(path)
+        if not paths:
+            return None
+        df = self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
+        pairs = [F.struct(F.lit(b).alias("b"), F.lit(a).alias("a")) for b, a in done.items()]
+        return df.where(F.struct(F.col("batch").alias("b"), F.col("attempt").alias("a")).isin(*pairs))
+
     def latest(self, kind: str, before: int | None = None) -> DataFrame | None:
         """The `kind` output of the latest committed batch (for copy-on-write tables)."""
         done = {b: a for b, a in self.committed().items() if before is None or b < before}

@@ -6,8 +6,8 @@ order. Each micro-batch:
 1. de-duplicates its own rows by session fingerprint, keeping the earliest shard;
 2. drops sessions already seen in earlier batches by an anti-join against the
    stored session keys, read only for the session days present in the batch
-   (keys are partitioned by session day, so the lookup stays small however long
-   the stream runs);
+   (keys are stored by session day first, so the lookup lists and reads only
+   those days however long the stream runs);
 3. commits the new keys together with its output in one batch commit.
 
 Outputs are either appended per batch (the transaction log) or kept as a
@@ -84,11 +84,11 @@ def process_batch(
     fresh = _batch_sessions(batch, columns).persist()
     try:
         days = [r[0] for r in fresh.select("session_day").distinct().collect()]
-        seen = log.read("seen", SEEN_SCHEMA, before=batch_id, where=F.col("session_day").isin(*days)) if days else None
+        seen = log.read_by_key("seen", SEEN_SCHEMA, "session_day", days, before=batch_id) if days else None
         new = fresh if seen is None else fresh.join(seen.select(*KEY), KEY, "left_anti")
         new = new.persist()
         attempt = log.new_attempt()
-        new.select(*KEY, "session_day").write.partitionBy("session_day").parquet(log.path("seen", batch_id, attempt))
+        log.write_by_key(new.select(*KEY, "session_day"), "seen", "session_day", batch_id, attempt)
         emit(new, log.path("out", batch_id, attempt))
         log.commit(batch_id, attempt)
         new.unpersist()

@@ -34,3 +34,26 @@ def test_latest_snapshot_plus_later_batches(spark):
     before = {r["k"]: r["n"] for r in current_table(log, _combine, 3, before=2).collect()}
     assert before == {"a": 11, "b": 2}
     assert current_table(log, _combine, 3, before=0) is None
+
+
+def test_keys_by_day_read_only_committed_attempts(spark):
+    import datetime as dt
+
+    log = BatchLog(spark, tempfile.mkdtemp(prefix="stream-keys-"))
+    d1, d2 = dt.date(2017, 9, 1), dt.date(2017, 9, 2)
+    rows = spark.createDataFrame([("x", d1), ("y", d2)], "k string, day date")
+    a0 = log.new_attempt()
+    log.write_by_key(rows, "seen", "day", 0, a0)
+    log.commit(0, a0)
+    # Batch 1 writes a key but dies before its commit.
+    log.write_by_key(spark.createDataFrame([("z", d1)], "k string, day date"), "seen", "day", 1, log.new_attempt())
+    a2 = log.new_attempt()
+    log.write_by_key(spark.createDataFrame([("w", d1)], "k string, day date"), "seen", "day", 2, a2)
+    log.commit(2, a2)
+
+    schema = "k string, batch bigint, attempt string, day date"
+    got = log.read_by_key("seen", schema, "day", [d1, dt.date(2017, 9, 3)])
+    assert sorted(r["k"] for r in got.collect()) == ["w", "x"]
+    got = log.read_by_key("seen", schema, "day", [d1], before=2)
+    assert [r["k"] for r in got.collect()] == ["x"]
+    assert log.read_by_key("seen", schema, "day", [dt.date(2017, 9, 3)]) is None
