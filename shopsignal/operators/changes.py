@@ -36,8 +36,12 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
 
 def merge_decisions(left: DataFrame, right: DataFrame) -> DataFrame:
     """Combine two decision tables (the stored state and a new batch) by maximum."""
-    both = left.unionByName(right)
-    return both.groupBy("ID_RigheOrdini").agg(F.max("decision").alias("decision"))
+    return combine_decisions(left.unionByName(right))
+
+
+def combine_decisions(parts: DataFrame) -> DataFrame:
+    """One decision per line from any number of stacked decision tables."""
+    return parts.groupBy("ID_RigheOrdini").agg(F.max("decision").alias("decision"))
 
 
 def apply_decisions(lines: DataFrame, decisions: DataFrame) -> DataFrame:

@@ -13,31 +13,65 @@ from shopsignal.streaming.table import VersionedTable
 DECISION_SCHEMA = "ID_RigheOrdini bigint, decision struct<ts: timestamp, is_delete: int, flag_rank: int, flag: int, op: string>"
 
 
+# Every this many batches the decision table is written whole; in between a
+# batch stores only the deciding changes of its own messages.
+COMPACT_EVERY = 16
+
+
+def _is_snapshot(batch_id: int, compact_every: int) -> bool:
+    return batch_id % compact_every == compact_every - 1
+
+
+def current_decisions(
+    table: VersionedTable, compact_every: int = COMPACT_EVERY, before: int | None = None
+) -> DataFrame | None:
+    """Deciding change per line: the latest snapshot combined with the batch
+    decisions committed after it."""
+    done = {v: p for v, p in table.committed().items() if before is None or v < before}
+    if not done:
+        return None
+    snapshots = [v for v in done if _is_snapshot(v, compact_every)]
+    start = max(snapshots) if snapshots else min(done)
+    paths = [done[v] for v in sorted(done) if v >= start]
+    return C.combine_decisions(table.spark.read.parquet(*paths))
+
+
 def merge_change_batch(
-    spark: SparkSession, lines: DataFrame, changes: DataFrame, location: str, batch_id: int
+    spark: SparkSession,
+    lines: DataFrame,
+    changes: DataFrame,
+    location: str,
+    batch_id: int,
+    compact_every: int = COMPACT_EVERY,
+    decisions: VersionedTable | None = None,
 ) -> DataFrame:
-    """Fold one batch of changes into the stored deciding change per line,
-    committed as version `batch_id` of `<location>/decisions`, and return the
-    current lines.
-
-    Only the decision table is written: it holds one row per changed line, so
-    a batch never rewrites the unchanged lines. The current lines are the lines
-    joined with the decisions when read. Replaying a batch id that is already
-    committed changes nothing."""
-    decisions_t = VersionedTable(spark, f"{location}/decisions")
-    done = decisions_t.committed_attempt(batch_id)
-    if done is None:
-        prev = decisions_t.read(before=batch_id)
+    """Commit one batch of changes as version `batch_id` of `<location>/decisions`
+    and return the current lines.
+
+    Only decisions are written, one row per changed line: a batch never
+    rewrites the unchanged lines, which are joined with the decisions when
+    read. Replaying a batch id that is already committed changes nothing."""
+    table = decisions or VersionedTable(spark, f"{location}/decisions")
+    if batch_id not in table.committed():
         batch = C.deciding_changes(changes)
-        merged = batch if prev is None else C.merge_decisions(prev, batch)
-        decisions_t.commit(batch_id, merged)
-    return current_lines(spark, lines, location)
+        if _is_snapshot(batch_id, compact_every):
+            prev = current_decisions(table, compact_every, before=batch_id)
+            batch = batch if prev is None else C.merge_decisions(prev, batch)
+        table.commit(batch_id, batch)
+    return current_lines(spark, lines, location, compact_every, table)
 
 
-def current_lines(spark: SparkSession, lines: DataFrame, location: str) -> DataFrame:
-    """The lines with the latest committed decisions applied."""
-    decisions = VersionedTable(spark, f"{location}/decisions").read()
-    return lines if decisions is None else C.apply_decisions(lines, decisions)
+def current_lines(
+    spark: SparkSession,
+    lines: DataFrame,
+    location: str,
+    compact_every: int = COMPACT_EVERY,
+    decisions: VersionedTable | None = None,
+) -> DataFrame:
+    """The lines with the committed decisions applied."""
+    table = decisions or VersionedTable(spark, f"{location}/decisions")
+    merged = current_decisions(table, compact_every)
+    return lines if merged is None else C.apply_decisions(lines, merged)
 
 
 def stream_order_rows_upsert(
@@ -47,6 +81,7 @@ def stream_order_rows_upsert(
     location: str,
     checkpoint: str,
     max_files_per_trigger: int = 1,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Read change files from `changes_dir` as a stream and merge each
     micro-batch into the current line table at `location`. The stream's
@@ -59,9 +94,11 @@ def stream_order_rows_upsert(
         .parquet(changes_dir)
     )
 
+    decisions = VersionedTable(spark, f"{location}/decisions")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_change_batch(spark, lines, batch, location, batch_id)
+        merge_change_batch(spark, lines, batch, location, batch_id, compact_every, decisions)
 
     q = feed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
-    return current_lines(spark, lines, location)
+    return current_lines(spark, lines, location, compact_every, decisions)

@@ -5,6 +5,8 @@ write version N and an empty `<location>/v=<N>/_COMMITTED-attempt-<id>` file
 marks which attempt won. Readers only follow markers, so an attempt that died
 half-way is invisible; nothing is ever deleted. Writing version N again after
 it was committed is a no-op, which makes stream batches idempotent on replay.
+One object is used by the one query that writes the table: it lists the
+committed versions once and keeps that list current as it commits.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._committed: dict[int, str] | None = None
 
     def _fs(self, path: str):
         jvm = self.spark._jvm
@@ -39,23 +42,31 @@ class VersionedTable:
                 return f"{self._version_dir(version)}/{name[len(_MARK):]}"
         return None
 
+    def committed(self) -> dict[int, str]:
+        """{version: path of its committed attempt}."""
+        if self._committed is None:
+            fs, p = self._fs(self.location)
+            found: dict[int, str] = {}
+            if fs.exists(p):
+                for st in fs.listStatus(p):
+                    name = st.getPath().getName()
+                    if name.startswith("v="):
+                        path = self.committed_attempt(int(name[2:]))
+                        if path is not None:
+                            found[int(name[2:])] = path
+            self._committed = found
+        return dict(self._committed)
+
     def versions(self) -> list[int]:
-        fs, p = self._fs(self.location)
-        if not fs.exists(p):
-            return []
-        out = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("v=") and self.committed_attempt(int(name[2:])) is not None:
-                out.append(int(name[2:]))
-        return sorted(out)
+        return sorted(self.committed())
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The latest committed version (strictly before `before` if given)."""
-        vs = [v for v in self.versions() if before is None or v < before]
+        done = self.committed()
+        vs = [v for v in sorted(done) if before is None or v < before]
         if not vs:
             return None
-        return self.spark.read.parquet(self.committed_attempt(vs[-1]))
+        return self.spark.read.parquet(done[vs[-1]])
 
     def commit(self, version: int, df: DataFrame) -> DataFrame:
         """Write `df` as `version` unless that version is already committed."""
@@ -68,4 +79,6 @@ class VersionedTable:
         fs, marker = self._fs(f"{self._version_dir(version)}/{_MARK}{attempt}")
         fs.createNewFile(marker)
         won = self.committed_attempt(version)
+        if self._committed is not None:
+            self._committed[version] = won
         return self.spark.read.parquet(won)
