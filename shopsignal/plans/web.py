@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions import login_id, revenue_units, session_date
@@ -161,6 +161,43 @@ def revenue_by_channel_month(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _any_hit(pred) -> Column:
+    return F.exists(F.col("hits"), pred)
+
+
+def session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How far sessions get, per channel and month: sessions that viewed a
+    product page (a page hit whose path section after the language is
+    `product`), opened a product zoom, opened the return policy, and bought
+    (revenue > 0), each with its share of the sessions. The stage flags are
+    evaluated inside each session's hit array before the de-duplication
+    shuffle, so only five small columns move."""
+    rev = F.col(S.REVENUE)
+    product = _any_hit(
+        lambda h: (h["type"] == F.lit("PAGE")) & (F.split_part(h["page"]["pagePath"], F.lit("/"), F.lit(3)) == F.lit("product"))
+    )
+
+    def event(action: str) -> Column:
+        return _any_hit(lambda h: (h["type"] == F.lit("EVENT")) & (h["eventInfo"]["eventAction"] == F.lit(action)))
+
+    s = S.distinct_sessions(
+        _sessions(spark, root),
+        {
+            "channelGrouping": "channelGrouping",
+            "month": F.trunc(session_date("date"), "month"),
+            "product": F.coalesce(product, F.lit(False)),
+            "zoom": F.coalesce(event("zoom_open"), F.lit(False)),
+            "policy": F.coalesce(event("return_policy_open"), F.lit(False)),
+            "purchase": F.coalesce(rev > 0, F.lit(False)),
+        },
+    )
+    stages = ("product", "zoom", "policy", "purchase")
+    out = s.groupBy("channelGrouping", "month").agg(
+        F.count(F.lit(1)).alias("sessions"), *[F.count_if(c).alias(f"{c}_sessions") for c in stages]
+    )
+    return out.withColumns({f"{c}_share": (F.col(f"{c}_sessions") / F.col("sessions")).cast("double") for c in stages})
+
+
 def approx_daily_customers(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct cookies and identified customers per session day.
     Copies of a session do not change distinct counts, so no de-duplication

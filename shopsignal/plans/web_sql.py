@@ -163,3 +163,31 @@ SELECT channelGrouping, device.deviceCategory AS deviceCategory,
 FROM ({_DISTINCT_SESSIONS}) s
 GROUP BY ALL
 """
+
+# Sessions reaching each funnel stage per channel and month; a product page is a
+# page hit whose path section after the language is "product".
+SESSION_FUNNEL = f"""
+WITH flags AS (
+  SELECT channelGrouping,
+         date_trunc('month', try_strptime(date, '%Y%m%d'))::DATE AS month,
+         coalesce(len(list_filter(hits, lambda h: h.type = 'PAGE'
+                  AND split_part(h.page.pagePath, '/', 3) = 'product')) > 0, false) AS product,
+         coalesce(len(list_filter(hits, lambda h: h.type = 'EVENT'
+                  AND h.eventInfo.eventAction = 'zoom_open')) > 0, false) AS zoom,
+         coalesce(len(list_filter(hits, lambda h: h.type = 'EVENT'
+                  AND h.eventInfo.eventAction = 'return_policy_open')) > 0, false) AS policy,
+         coalesce(totals.transactionRevenue > 0, false) AS purchase
+  FROM ({_DISTINCT_SESSIONS}) s
+)
+SELECT channelGrouping, month, count(*) AS sessions,
+       count(*) FILTER (WHERE product) AS product_sessions,
+       count(*) FILTER (WHERE zoom) AS zoom_sessions,
+       count(*) FILTER (WHERE policy) AS policy_sessions,
+       count(*) FILTER (WHERE purchase) AS purchase_sessions,
+       count(*) FILTER (WHERE product) / count(*) AS product_share,
+       count(*) FILTER (WHERE zoom) / count(*) AS zoom_share,
+       count(*) FILTER (WHERE policy) / count(*) AS policy_share,
+       count(*) FILTER (WHERE purchase) / count(*) AS purchase_share
+FROM flags
+GROUP BY ALL
+"""
