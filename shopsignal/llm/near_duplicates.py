@@ -7,9 +7,9 @@
 2. Equal sets form one class; only one document of each goes on.
 3. Classes that agree on all values of a signature band share a bucket. In each
    bucket all members are compared with one hub, the member that meets most others.
-4. What the hubs left apart is compared inside the buckets, in blocks, wherever the
-   signatures don't rule a link out.
-5. Candidate links are confirmed on the full sets, and linked classes are grouped."""
+4. What the hubs left apart is compared inside the buckets, in blocks: first with its
+   likeliest partners, then with all that the signatures don't rule out.
+5. All links are confirmed on the full sets, and linked classes are grouped."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopsignal.llm.blocks import KEPT_WORDS, text_slices
+from shopsignal.llm.blocks import KEPT_WORDS, ranges, text_slices
 from shopsignal.operators.graph import connected_components
 from shopsignal.plans.storage import materialize, new_location, write_table
 
@@ -31,7 +31,8 @@ PERCENT = 75
 SLOTS, ROWS = 128, 4
 #: Signatures that agree on less are not compared: four standard errors below the threshold.
 SURELY_APART = PERCENT / 100 - 4 * (0.75 * 0.25 / SLOTS) ** 0.5
-BLOCK = 2048
+BLOCK = 1024
+LIKELIEST = 4
 OPEN = np.uint64(2**64 - 1)
 
 
@@ -164,25 +165,47 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.select("a", "b", "items_a", "items_b").mapInArrow(confirmed_batches, f"a {kind}, b {kind}")
 
 
-def undecided_pairs(block: pd.DataFrame) -> pd.DataFrame:
-    """Pairs of one bucket's block in different groups that the signatures don't rule out.
+def overlapping(items: np.ndarray, others: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Which of some sets, given one after the other, overlap with `items` by PERCENT."""
+    at = np.minimum(np.searchsorted(items, others), len(items) - 1)
+    common = np.add.reduceat((items[at] == others).astype(np.int64), np.cumsum(size) - size)
+    return 100 * common >= PERCENT * (len(items) + size - common)
 
-    A pair comes from the first band on which it agrees, so it comes once."""
-    same = block["i"].iat[0] == block["j"].iat[0]
-    first = block[block["own"] == block["i"]]
-    second = first if same else block[block["own"] == block["j"]]
-    first, second = first.reset_index(drop=True), second.reset_index(drop=True)
+
+def pairs_apart(block: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of one bucket's block in different groups.
+
+    Without the column `items`, these are each member's LIKELIEST partners by signature.
+    With it, they are all links: pairs that the signatures don't rule out are confirmed
+    on the full sets here, so that only links leave the task. A pair comes from the first
+    band on which it agrees, so few pairs come twice."""
+    same, exact = block["i"].iat[0] == block["j"].iat[0], "items" in block
+    first = block[block["own"] == block["i"]].reset_index(drop=True)
+    second = first if same else block[block["own"] == block["j"]].reset_index(drop=True)
+    if first.empty or second.empty:
+        return pd.DataFrame({"a": block["id"][:0], "b": block["id"][:0]})
     table = [np.frombuffer(b"".join(x["signature"]), np.uint16).reshape(-1, SLOTS) for x in (first, second)]
     band = int(np.flatnonzero(band_keys(table[0][:1])[0] == block["key"].iat[0])[0])
+    if exact:
+        size = second["items"].map(len).to_numpy() // 8
+        flat, starts = np.frombuffer(b"".join(second["items"]), np.uint64), np.cumsum(size) - size
     a, b = [], []
     group = second["component"].to_numpy()
     for row in range(len(first)):
         other = np.flatnonzero(group != first["component"].iat[row])
-        if same:
+        if same and exact:
             other = other[other > row]
         agree = table[1][other] == table[0][row]
-        other, agree = other[near := agree.mean(axis=1) >= SURELY_APART], agree[near]
-        other = other[agree.reshape(len(other), SLOTS // ROWS, ROWS).all(axis=2).argmax(axis=1) == band]
+        shared = agree.sum(axis=1)
+        near = shared >= SURELY_APART * SLOTS
+        other, agree, shared = other[near], agree[near], shared[near]
+        own = agree.reshape(len(other), SLOTS // ROWS, ROWS).all(axis=2).argmax(axis=1) == band
+        other, shared = other[own], shared[own]
+        if exact and len(other):
+            items = np.frombuffer(first["items"].iat[row], np.uint64)
+            other = other[overlapping(items, flat[ranges(starts[other], size[other])], size[other])]
+        elif len(other) > LIKELIEST:
+            other = other[np.argsort(-shared, kind="stable")[:LIKELIEST]]
         a.append(np.full(len(other), row))
         b.append(other)
     x = first["id"].to_numpy()[np.concatenate(a)]
@@ -190,6 +213,29 @@ def undecided_pairs(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": np.maximum(x, y), "b": np.minimum(x, y)})
 
 
+def apart_in_buckets(met: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
+    """`pairs_apart` of all buckets whose members are not all in one group yet.
+
+    `members` has each one's id, signature and perhaps items. Large buckets are dealt
+    out as pairs of blocks."""
+    placed = met.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
+        "key", "id", "n", F.coalesce("component", "id").alias("component")
+    )
+    ends = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    dealt = (
+        placed.join(ends.where("low != high").select("key"), "key")
+        .join(members, "id")
+        .withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("i", F.least("own", "other"))
+        .withColumn("j", F.greatest("own", "other"))
+        .drop("n", "other")
+    )
+    kind = met.schema["id"].dataType.simpleString()
+    return dealt.groupBy("key", "i", "j").applyInPandas(pairs_apart, f"a {kind}, b {kind}").distinct()
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id (the smallest doc_id of its group) and kept.
 
@@ -230,35 +276,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
     links = materialize(confirmed(starred, sets))
     groups = connected_components(links)
-
-    placed = met.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
-        "key", "id", "n", F.coalesce("component", "id").alias("component")
-    )
-    apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ = placed.join(apart.where("low != high").select("key"), "key")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    dealt = (
-        open_.join(one.select("id", "signature").dropDuplicates(["id"]), "id")
-        .withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("key", "id", "component", "signature", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    )
-    rest = dealt.groupBy("key", "i", "j").applyInPandas(undecided_pairs, f"a {kind}, b {kind}")
-    rest = rest.distinct().join(starred, ["a", "b"], "left_anti")
-    more = materialize(confirmed(rest, sets))
-    # Groups that the second links join are joined by their components.
-    named = groups.withColumnRenamed("component", "c")
-    bridges = (
-        more.join(named.toDF("a", "ca"), "a", "left")
-        .join(named.toDF("b", "cb"), "b", "left")
-        .select(F.coalesce("ca", "a").alias("a"), F.coalesce("cb", "b").alias("b"))
-    )
-    joined = connected_components(bridges)
+    # Members apart from their hub mostly link to the likeliest others; only what then
+    # is still apart needs all its pairs looked at.
+    members = one.select("id", "signature").dropDuplicates(["id"])
+    likely = apart_in_buckets(met, members, groups).join(starred, ["a", "b"], "left_anti")
+    links = links.unionByName(materialize(confirmed(likely, sets)))
+    groups = connected_components(links)
+    rest = materialize(apart_in_buckets(met, members.join(sets, "id"), groups))
+    groups = connected_components(links.unionByName(rest))
     final = (
-        classes.join(groups.toDF("id", "c"), "id", "left")
-        .select("key_a", "key_b", F.coalesce("c", "id").alias("c"))
-        .join(joined.toDF("c", "d"), "c", "left")
-        .select("key_a", "key_b", F.coalesce("d", "c").alias("component"))
+        classes.join(groups.toDF("id", "c"), "id", "left").select("key_a", "key_b", F.coalesce("c", "id").alias("component"))
     )
     return signed.select("doc_id", "n_shingles", "key_a", "key_b").join(final, ["key_a", "key_b"], "left").select(
         "doc_id",
