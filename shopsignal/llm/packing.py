@@ -39,16 +39,16 @@ def sentence_ends(table: Merges) -> np.ndarray:
 
 def cut_places(closes: np.ndarray, document_ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the stream may be cut (0 first, its end last), and each cut's penalty."""
-    places = np.union1d(np.concatenate([[0], np.flatnonzero(closes) + 1]), document_ends)
-    wide = np.flatnonzero(np.diff(places) > size // 16)
-    if len(wide):
-        step = max(1, size // 32)
-        inner = (np.diff(places)[wide] - 1) // step
-        inside = np.repeat(places[wide], inner) + step * (ranges(np.zeros(len(wide), np.int64), inner) + 1)
-        places = np.union1d(places, inside)
+    end = closes.copy()
+    end[document_ends - 1] = True
+    places = np.append(0, np.flatnonzero(end) + 1)
+    wide = np.flatnonzero(np.diff(places) > size // 8)
+    step = max(1, size // 16)
+    inner = (np.diff(places)[wide] - 1) // step
+    inside = np.repeat(places[wide], inner) + step * (ranges(np.zeros(len(wide), np.int64), inner) + 1)
+    places = np.insert(places, np.repeat(wide + 1, inner), inside)
     penalty = np.full(len(places), SENTENCE_CUT)
-    if len(wide):
-        penalty[np.searchsorted(places, inside)] = INNER_CUT
+    penalty[np.searchsorted(places, inside)] = INNER_CUT
     penalty[np.searchsorted(places, document_ends)] = 0
     return places, penalty
 

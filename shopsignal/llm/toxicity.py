@@ -23,7 +23,7 @@ SIZE, HIDDEN = 8, 8
 WORD_ROWS, GRAM_ROWS = 1 << 14, 1 << 15
 GRAMS = (4, 5)
 #: Most labelled documents of each class that training uses.
-SAMPLE_PER_CLASS = 2000
+SAMPLE_PER_CLASS = 1500
 EPOCHS, BATCH, RATE = 6, 128, 0.02
 #: Words and n-grams in fewer documents of the sample say nothing; others are judged as if
 #: they had been in PRIOR more documents of each class.
@@ -164,16 +164,15 @@ def train(texts: list[bytes], toxic: np.ndarray) -> Network | None:
     code = numbers.of([w for s in split for w in s])
     own, grams, count = rows = word_rows(list(numbers))
     starts = np.cumsum(count) - count
-    owner = np.repeat(np.arange(len(texts)), lengths)
-    seen = np.stack(np.divmod(np.unique(owner * len(numbers) + code), len(numbers)))
+    del split
+    # Documents of each class that hold each row.
+    holds = {"word": np.zeros((2, WORD_ROWS)), "gram": np.zeros((2, GRAM_ROWS))}
+    for y, part in zip(toxic.tolist(), np.split(code, np.cumsum(lengths)[:-1])):
+        words = np.unique(part)
+        holds["word"][y, own[words]] += 1
+        holds["gram"][y, np.unique(grams[ranges(starts[words], count[words])])] += 1
     common: dict[str, np.ndarray] = {}
-    for name, row, doc in (
-        ("word", own[seen[1]], seen[0]),
-        ("gram", grams[ranges(starts[seen[1]], count[seen[1]])], np.repeat(seen[0], count[seen[1]])),
-    ):
-        size = len(net.w[name])
-        pairs = np.unique(doc * size + row)
-        bad, good = (np.bincount(pairs[toxic[pairs // size] == y] % size, minlength=size) for y in (1, 0))
+    for name, (good, bad) in holds.items():
         net.w[name][:, 0] = np.log((bad + PRIOR) / (good * ((toxic == 1).sum() / (toxic == 0).sum()) + PRIOR))
         common[name] = (bad + good >= LEAST_DOCUMENTS)[:, None]
         net.w[name] *= common[name]
@@ -211,7 +210,7 @@ def train(texts: list[bytes], toxic: np.ndarray) -> Network | None:
                 square += 0.01 * (g[name] ** 2 - square)
                 w -= RATE * common.get(name, 1) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
         gates = net.inputs(net.vectors(rows))
-        score = np.concatenate([net.forward(gates[code[p]], p >= 0) for p in np.array_split(place, 1 + len(place) // 8192)])
+        score = np.concatenate([net.forward(gates[code[p]], p >= 0) for p in np.array_split(place, 1 + len(place) // 2048)])
     return net
 
 
