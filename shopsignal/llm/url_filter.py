@@ -53,11 +53,11 @@ def host_links(pages: DataFrame) -> DataFrame:
         .groupBy("a", "b")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    # A site's own name counts as a link both ways between a subdomain and its domain.
+    # A host counts as linking to the domain above it, so a blocked domain taints its hosts,
+    # but a blocked host neither its domain nor its neighbours.
     above = pages.select(host.alias("a")).where("a != ''").distinct()
     above = above.select("a", F.regexp_extract("a", r"^[^.]+\.(.+\..+)$", 1).alias("b")).where("b != ''")
-    both = above.unionByName(above.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    return out.unionByName(both.withColumn("n", F.lit(1).cast("long"))).groupBy("a", "b").agg(F.sum("n").alias("n"))
+    return out.unionByName(above.withColumn("n", F.lit(1).cast("long"))).groupBy("a", "b").agg(F.sum("n").alias("n"))
 
 
 def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
