@@ -108,13 +108,3 @@ def order_product_counts(lines: DataFrame, order_col: str = "order_no", product_
         .agg(F.count(product_col).alias("n_lines"))
         .withColumn("has_repeat_product", F.when(F.col("n_lines") > 1, 1).otherwise(0).cast("int"))
     )
-
-
-def basket_fanout(lines: DataFrame, order_col: str = "order_no", product_col: str = "product_code") -> DataFrame:
-    """The original basket join: each line paired with every product group of its
-    order (n lines and k groups give n*k rows). Kept to reproduce the source
-    model's input; `add_basket_features` is the one-row-per-line form."""
-    groups = order_product_counts(lines, order_col, product_col).withColumnRenamed(product_col, "group_product_code")
-    return lines.select("ID_RigheOrdini", order_col).join(groups, order_col, "inner").select(
-        "ID_RigheOrdini", order_col, "group_product_code", "n_lines", "has_repeat_product"
-    )

@@ -149,13 +149,14 @@ def fit_model(
     params: dict | None = None,
     seed: int = 1234,
     numeric: tuple[str, ...] = NUMERIC,
-    partitions: int = 8,
+    partitions: int | None = None,
 ) -> PipelineModel:
     """Fit feature stages and a learner on weighted training rows.
 
-    Rows are hash-partitioned by key into a fixed number of partitions and
-    sorted, so the forest's seeded bootstrap sees the same partitions on
-    every run and the fit repeats exactly."""
+    Rows are hash-partitioned by key into `partitions` (the session's number of
+    shuffle partitions if not given) and sorted, so the forest's seeded bootstrap
+    sees the same partitions on every run: equal settings repeat the fit exactly."""
+    partitions = partitions or int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     one_hot = family == "logistic_regression"
     data = labelled(train).repartition(partitions, KEY).sortWithinPartitions(KEY)
     prep = Pipeline(stages=feature_stages(numeric, one_hot)).fit(data)

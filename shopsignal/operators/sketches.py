@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from typing import Iterator
 
 import pandas as pd
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct(df: DataFrame, group: str, columns: dict[str, F.Column], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts per group (relative standard error `rsd`)."""
-    return df.groupBy(group).agg(
-        *[F.approx_count_distinct(c, rsd).cast("double").alias(n) for n, c in columns.items()]
-    )
+    """HyperLogLog distinct counts per group (relative standard error `rsd`).
+
+    These sketches list their values while they are few, so small groups are exact."""
+    registers = min(21, max(4, math.ceil(2 * math.log2(0.83 / rsd))))
+    estimate = lambda c: F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, registers)), F.lit(0))
+    return df.groupBy(group).agg(*[estimate(c).cast("double").alias(n) for n, c in columns.items()])
 
 
 def _misra_gries(capacity: int, column: str):

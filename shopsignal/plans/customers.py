@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopsignal.functions import blanks_trimmed, login_id, login_ids, session_date
 from shopsignal.operators import sessions as S
 from shopsignal.operators import star as ST
+from shopsignal.operators.graph import connected_components
 from shopsignal.plans.storage import materialize, new_location, write_table
 from shopsignal.plans.store import customer_profiles
 from shopsignal.sources import Tables
@@ -106,37 +107,17 @@ def shared_cookies(spark: SparkSession, root: str, min_ids: int = 2) -> DataFram
     return ids.join(per_cookie, "fullVisitorId").select("fullVisitorId", "n_ids", "n_sessions", "n_purchases")
 
 
-def identity_components(spark: SparkSession, root: str, max_ids: int = 3, max_rounds: int = 200) -> DataFrame:
+def identity_components(spark: SparkSession, root: str, max_ids: int = 3) -> DataFrame:
     """Person-level components of hashed e-mails linked through shared cookies.
 
-    Cookies with more than `max_ids` distinct ids (shop tablets) are ignored.
-    Each round gives every cookie the smallest label among its ids, every id the
-    smallest label among its cookies, then jumps each label to its own label
-    (pointer doubling), and repeats until no label changes. Each round's labels
-    are checkpointed so the lineage stays one round deep."""
+    Cookies with more than `max_ids` distinct ids (shop tablets) are ignored. Each
+    cookie links its ids to its smallest one; an id without another stays alone."""
     links = identity_links(Tables(spark, root).web_sessions).select("fullVisitorId", "id").distinct()
-    degree = links.groupBy("fullVisitorId").agg(F.count(F.lit(1)).alias("_n"))
-    kept = materialize(links.join(degree.where(F.col("_n") <= max_ids), "fullVisitorId", "left_semi"))
-    labels = materialize(kept.select("id").distinct().withColumn("label", F.col("id")))
-    for _ in range(max_rounds):
-        cookie_label = kept.join(labels, "id").groupBy("fullVisitorId").agg(F.min("label").alias("cl"))
-        step = kept.join(cookie_label, "fullVisitorId").groupBy("id").agg(F.min("cl").alias("label"))
-        hop = step.select(F.col("id").alias("_l"), F.col("label").alias("_ll"))
-        jumped = step.join(hop, step["label"] == hop["_l"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label")
-        )
-        jumped = materialize(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "id")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("identity components did not converge")
+    degree = links.groupBy("fullVisitorId").agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("_first"))
+    kept = materialize(links.join(degree.where(F.col("_n") <= max_ids), "fullVisitorId"))
+    groups = connected_components(kept.select(F.col("id").alias("a"), F.col("_first").alias("b")))
+    labels = kept.select("id").distinct().join(groups.withColumnRenamed("node", "id"), "id", "left")
+    labels = materialize(labels.select("id", F.coalesce("component", "id").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("ids"))
     cookies = (
         kept.join(labels, "id")

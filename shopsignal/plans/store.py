@@ -165,12 +165,6 @@ def order_line_features(spark: SparkSession, root: str, out_root: str | None = N
     return write_table(feats, new_location(spark, "order_line_features", out_root))
 
 
-def basket_fanout_reference(spark: SparkSession, root: str) -> DataFrame:
-    """Each in-scope line paired with every product group of its order."""
-    lines = scoped_lines(_t(spark, root))
-    return B.basket_fanout(lines)
-
-
 # ---------------------------------------------------------------- purchases
 
 

@@ -104,17 +104,6 @@ features AS (
 
 ORDER_LINE_FEATURES = "WITH " + _LINE_FEATURES + " SELECT * FROM features"
 
-BASKET_FANOUT_REFERENCE = f"""
-WITH {_SCOPED},
-groups AS (
-  SELECT order_no, product_code AS group_product_code, count(product_code) AS n_lines
-  FROM scoped GROUP BY 1, 2
-)
-SELECT s.ID_RigheOrdini, s.order_no, g.group_product_code, g.n_lines,
-       CASE WHEN g.n_lines > 1 THEN 1 ELSE 0 END AS has_repeat_product
-FROM scoped s JOIN groups g ON s.order_no = g.order_no
-"""
-
 _PURCHASE_LINES = f"""
 plines AS (
   SELECT {_CUSTOMER} AS customer_id, {_ORDER_NO} AS order_no, c.Data::DATE AS order_date,

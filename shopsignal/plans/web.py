@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.functions import login_id, revenue_units, session_date
+from shopsignal.functions import login_id, login_ids, revenue_units, session_date
 from shopsignal.operators import rfm as R
 from shopsignal.operators import sessions as S
 from shopsignal.plans.storage import materialize, new_location, write_table
@@ -200,12 +200,12 @@ def session_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_customers(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct cookies and identified customers per session day.
-    Copies of a session do not change distinct counts, so no de-duplication
+    A session counts for every login value it holds. Copies of a session do not change distinct counts, so no de-duplication
     shuffle is needed: one HyperLogLog++ aggregation with map-side combine."""
     from shopsignal.operators.sketches import approx_distinct
 
     s = _sessions(spark, root).select(
-        session_date("date").alias("date"), "fullVisitorId", login_id("customDimensions").alias("_id")
+        session_date("date").alias("date"), "fullVisitorId", F.explode_outer(login_ids("customDimensions")).alias("_id")
     )
     return approx_distinct(s, "date", {"est_cookies": F.col("fullVisitorId"), "est_customers": F.col("_id")}, rsd)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopsignal.operators import changes as C
 from shopsignal.operators import star as ST
 from shopsignal.sources import SCHEMAS, Tables
+from shopsignal.streaming.snapshots import since_whole
 from shopsignal.streaming.table import VersionedTable
 
 DECISION_SCHEMA = "ID_RigheOrdini bigint, decision struct<ts: timestamp, is_delete: int, flag_rank: int, flag: int, op: string>"
@@ -22,18 +23,13 @@ def _is_snapshot(batch_id: int, compact_every: int) -> bool:
     return batch_id % compact_every == compact_every - 1
 
 
-def current_decisions(
-    table: VersionedTable, compact_every: int = COMPACT_EVERY, before: int | None = None
-) -> DataFrame | None:
+def current_decisions(table: VersionedTable, before: int | None = None) -> DataFrame | None:
     """Deciding change per line: the latest snapshot combined with the batch
     decisions committed after it."""
     done = {v: p for v, p in table.committed().items() if before is None or v < before}
     if not done:
         return None
-    snapshots = [v for v in done if _is_snapshot(v, compact_every)]
-    start = max(snapshots) if snapshots else min(done)
-    paths = [done[v] for v in sorted(done) if v >= start]
-    return C.combine_decisions(table.spark.read.parquet(*paths))
+    return C.combine_decisions(table.spark.read.parquet(*since_whole(table.spark, done)))
 
 
 def merge_change_batch(
@@ -54,23 +50,23 @@ def merge_change_batch(
     table = decisions or VersionedTable(spark, f"{location}/decisions")
     if batch_id not in table.committed():
         batch = C.deciding_changes(changes)
-        if _is_snapshot(batch_id, compact_every):
-            prev = current_decisions(table, compact_every, before=batch_id)
+        whole = _is_snapshot(batch_id, compact_every)
+        if whole:
+            prev = current_decisions(table, before=batch_id)
             batch = batch if prev is None else C.merge_decisions(prev, batch)
-        table.commit(batch_id, batch)
-    return current_lines(spark, lines, location, compact_every, table)
+        table.commit(batch_id, batch, whole)
+    return current_lines(spark, lines, location, table)
 
 
 def current_lines(
     spark: SparkSession,
     lines: DataFrame,
     location: str,
-    compact_every: int = COMPACT_EVERY,
     decisions: VersionedTable | None = None,
 ) -> DataFrame:
     """The lines with the committed decisions applied."""
     table = decisions or VersionedTable(spark, f"{location}/decisions")
-    merged = current_decisions(table, compact_every)
+    merged = current_decisions(table)
     return lines if merged is None else C.apply_decisions(lines, merged)
 
 
@@ -101,4 +97,4 @@ def stream_order_rows_upsert(
 
     q = feed.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
-    return current_lines(spark, lines, location, compact_every, decisions)
+    return current_lines(spark, lines, location, decisions)

@@ -33,6 +33,7 @@ from shopsignal.operators import sessions as S
 from shopsignal.plans.customers import _event_count, _transaction_ids
 from shopsignal.sources import SCHEMAS
 from shopsignal.streaming.batchlog import BatchLog
+from shopsignal.streaming.snapshots import mark_whole, since_whole
 
 KEY = [f"_k{i}" for i in range(len(S.SESSION_KEY))]
 
@@ -148,16 +149,14 @@ def _is_snapshot(batch_id: int, compact_every: int) -> bool:
 
 
 def current_table(
-    log: BatchLog, combine: Callable[[DataFrame], DataFrame], compact_every: int, before: int | None = None
+    log: BatchLog, combine: Callable[[DataFrame], DataFrame], before: int | None = None
 ) -> DataFrame | None:
     """The keyed table as of the committed batches (before `before`): the latest
     snapshot combined with the batch aggregates after it."""
     done = {b: a for b, a in log.committed().items() if before is None or b < before}
     if not done:
         return None
-    snapshots = [b for b in done if _is_snapshot(b, compact_every)]
-    start = max(snapshots) if snapshots else min(done)
-    paths = [log.path("out", b, done[b]) for b in sorted(done) if b >= start]
+    paths = since_whole(log.spark, {b: log.path("out", b, a) for b, a in done.items()})
     return combine(log.spark.read.parquet(*paths))
 
 
@@ -177,16 +176,18 @@ def _merge_table(
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         def emit(new: DataFrame, path: str) -> None:
-            delta = aggregate(new)
-            if _is_snapshot(batch_id, compact_every):
-                prev = current_table(log, combine, compact_every, before=batch_id)
+            delta, whole = aggregate(new), _is_snapshot(batch_id, compact_every)
+            if whole:
+                prev = current_table(log, combine, before=batch_id)
                 delta = delta if prev is None else combine(prev.unionByName(delta))
             delta.write.parquet(path)
+            if whole:
+                mark_whole(spark, path)
 
         process_batch(spark, batch, batch_id, log, columns, emit, prefilter)
 
     _run(spark, source_dir, checkpoint, handler, max_files_per_trigger)
-    return current_table(log, combine, compact_every)
+    return current_table(log, combine)
 
 
 def stream_customer_rfm_metrics(

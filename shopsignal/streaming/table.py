@@ -15,6 +15,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopsignal.streaming.snapshots import mark_whole
+
 _MARK = "_COMMITTED-"
 
 
@@ -68,14 +70,17 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(done[vs[-1]])
 
-    def commit(self, version: int, df: DataFrame) -> DataFrame:
-        """Write `df` as `version` unless that version is already committed."""
+    def commit(self, version: int, df: DataFrame, whole: bool = False) -> DataFrame:
+        """Write `df` as `version` unless that version is already committed.
+        `whole` marks it as complete without earlier versions."""
         done = self.committed_attempt(version)
         if done is not None:
             return self.spark.read.parquet(done)
         attempt = f"attempt-{uuid.uuid4().hex}"
         path = f"{self._version_dir(version)}/{attempt}"
         df.write.parquet(path)
+        if whole:
+            mark_whole(self.spark, path)
         fs, marker = self._fs(f"{self._version_dir(version)}/{_MARK}{attempt}")
         fs.createNewFile(marker)
         won = self.committed_attempt(version)

@@ -1,11 +1,14 @@
 """Keyed stream tables merged on read, on batch outputs the tests write."""
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
 
 from shopsignal.streaming.batchlog import BatchLog
+from shopsignal.streaming.changes import merge_change_batch
 from shopsignal.streaming.sessions import current_table
+from shopsignal.streaming.snapshots import mark_whole
 
 
 def _combine(parts):
@@ -14,7 +17,7 @@ def _combine(parts):
 
 def test_latest_snapshot_plus_later_batches(spark):
     log = BatchLog(spark, tempfile.mkdtemp(prefix="stream-table-"))
-    # compact_every=3: batch 2 holds the whole table, the others their own counts.
+    # Batch 2 holds the whole table, the others their own counts.
     outputs = {
         0: [("a", 1), ("b", 2)],
         1: [("a", 10)],
@@ -25,20 +28,20 @@ def test_latest_snapshot_plus_later_batches(spark):
     for b, rows in outputs.items():
         a = log.new_attempt()
         spark.createDataFrame(rows, "k string, n long").write.parquet(log.path("out", b, a))
+        if b == 2:
+            mark_whole(spark, log.path("out", b, a))
         log.commit(b, a)
     # An attempt of batch 5 that never committed must not be read.
     spark.createDataFrame([("a", 1000)], "k string, n long").write.parquet(log.path("out", 5, log.new_attempt()))
 
-    got = {r["k"]: r["n"] for r in current_table(log, _combine, 3).collect()}
+    got = {r["k"]: r["n"] for r in current_table(log, _combine).collect()}
     assert got == {"a": 112, "b": 2, "c": 6, "d": 7}
-    before = {r["k"]: r["n"] for r in current_table(log, _combine, 3, before=2).collect()}
+    before = {r["k"]: r["n"] for r in current_table(log, _combine, before=2).collect()}
     assert before == {"a": 11, "b": 2}
-    assert current_table(log, _combine, 3, before=0) is None
+    assert current_table(log, _combine, before=0) is None
 
 
 def test_keys_by_day_read_only_committed_attempts(spark):
-    import datetime as dt
-
     log = BatchLog(spark, tempfile.mkdtemp(prefix="stream-keys-"))
     d1, d2 = dt.date(2017, 9, 1), dt.date(2017, 9, 2)
     rows = spark.createDataFrame([("x", d1), ("y", d2)], "k string, day date")
@@ -57,3 +60,16 @@ def test_keys_by_day_read_only_committed_attempts(spark):
     got = log.read_by_key("seen", schema, "day", [d1], before=2)
     assert [r["k"] for r in got.collect()] == ["x"]
     assert log.read_by_key("seen", schema, "day", [dt.date(2017, 9, 3)]) is None
+
+
+def test_restart_with_another_cadence_keeps_earlier_changes(spark):
+    location = tempfile.mkdtemp(prefix="stream-cadence-")
+    lines = spark.createDataFrame([(i, 0) for i in range(6)], "ID_RigheOrdini long, FlagReso int")
+    schema = "ID_RigheOrdini long, Operazione string, FlagReso int, DataAggiornamento timestamp, DataCaricamento timestamp"
+    at = dt.datetime(2017, 9, 1)
+    for batch in range(6):
+        # The first three batches ran with snapshots every 16th batch, the others every 3rd or 4th.
+        every = 16 if batch < 3 else 3 if batch < 5 else 4
+        change = spark.createDataFrame([(batch, "U", 1, at, at)], schema)
+        out = merge_change_batch(spark, lines, change, location, batch, every)
+        assert out.where("FlagReso = 1").count() == batch + 1
