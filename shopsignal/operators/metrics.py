@@ -21,7 +21,7 @@ def _per_score(df: DataFrame, score: str, label: str) -> DataFrame:
     )
 
 
-def roc_auc(df: DataFrame, score: str, label: str, buckets: int = 64) -> DataFrame:
+def roc_auc(df: DataFrame, score: str, label: str, buckets: int | None = None) -> DataFrame:
     """One row: positives, negatives and the AUC, i.e. the share of (positive,
     negative) pairs where the positive scores higher, ties counting one half."""
     c = cumulative_before(_per_score(df, score, label), "score", {"neg": "neg"}, None, (), buckets)
@@ -40,7 +40,7 @@ def roc_auc(df: DataFrame, score: str, label: str, buckets: int = 64) -> DataFra
     )
 
 
-def threshold_table(df: DataFrame, score: str, label: str, buckets: int = 64) -> DataFrame:
+def threshold_table(df: DataFrame, score: str, label: str, buckets: int | None = None) -> DataFrame:
     """Precision, recall and F1 when predicting positive for score >= t, for every
     distinct score t; `is_best` marks the greatest F1, ties to the higher t."""
     c = cumulative_before(_per_score(df, score, label), "score", {"pos": "pos", "neg": "neg"}, None, (), buckets)

@@ -47,14 +47,15 @@ NUMERIC = (
     "has_prior_return",
 )
 
-# Missing numbers become this value plus a 0/1 indicator; trees split it off.
+# Missing numbers become this value plus a 0/1 indicator; trees split it off. A linear
+# model takes 0 instead, as its scaling would follow the value.
 MISSING_NUMBER = -1.0e9
 
 
-def _prep_sql(numeric: tuple[str, ...]) -> str:
+def _prep_sql(numeric: tuple[str, ...], missing: float) -> str:
     cats = ", ".join(f"CAST(`{c}` AS STRING) AS `{c}__txt`" for c in CATEGORICAL)
     nums = ", ".join(
-        f"COALESCE(CAST(`{c}` AS DOUBLE), {MISSING_NUMBER}) AS `{c}__num`, "
+        f"COALESCE(CAST(`{c}` AS DOUBLE), {missing}) AS `{c}__num`, "
         f"CAST(`{c}` IS NULL AS DOUBLE) AS `{c}__na`"
         for c in numeric
     )
@@ -63,7 +64,7 @@ def _prep_sql(numeric: tuple[str, ...]) -> str:
 
 def feature_stages(numeric: tuple[str, ...] = NUMERIC, one_hot: bool = False) -> list:
     """Transformers and estimators that turn a training-table row into `features`."""
-    prep = SQLTransformer(statement=_prep_sql(numeric))
+    prep = SQLTransformer(statement=_prep_sql(numeric, 0.0 if one_hot else MISSING_NUMBER))
     indexer = StringIndexer(
         inputCols=[f"{c}__txt" for c in CATEGORICAL],
         outputCols=[f"{c}__idx" for c in CATEGORICAL],

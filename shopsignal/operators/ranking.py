@@ -14,38 +14,23 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bound on the rows of the range-boundary table that is collected and
-# embedded in the plan: groups x (buckets - 1) values.
-MAX_BOUNDARY_VALUES = 200_000
-
-
-def _bucket_bounds(df: DataFrame, order_col: str, group_col: str | None, buckets: int):
-    fractions = [i / buckets for i in range(1, buckets)]
-    q = F.percentile_approx(F.col(order_col), fractions, 10_000).alias("_b")
-    if group_col is None:
-        row = df.agg(q).first()
-        return None, (row["_b"] if row is not None and row["_b"] is not None else [])
-    rows = df.groupBy(group_col).agg(q).limit(MAX_BOUNDARY_VALUES // max(1, buckets - 1) + 1).collect()
-    if len(rows) * max(1, buckets - 1) > MAX_BOUNDARY_VALUES:
-        raise ValueError(f"too many groups in {group_col} for range bucketing")
-    return {r[group_col]: (r["_b"] or []) for r in rows}, None
-
-
-def _bucket_expr(order_col: str, group_col: str | None, per_group, flat) -> Column:
-    v = F.col(order_col)
-    if group_col is None:
-        if not flat:
-            return F.lit(0)
-        arr = F.array(*[F.lit(b) for b in sorted(set(flat))])
-        return F.size(F.filter(arr, lambda b: b < v))
-    expr = F.lit(0)
-    for g, bounds in per_group.items():
-        if not bounds:
-            continue
-        arr = F.array(*[F.lit(b) for b in sorted(set(bounds))])
-        cond = F.col(group_col).isNull() if g is None else (F.col(group_col) == F.lit(g))
-        expr = F.when(cond, F.size(F.filter(arr, lambda b: b < v))).otherwise(expr)
-    return expr
+from shopsignal.plans.storage import materialize
+
+# Tables of range boundaries or totals with at most this many values are broadcast;
+# larger ones are joined.
+BROADCAST_VALUES = 200_000
+
+
+def range_count(df: DataFrame, buckets: int | None = None) -> int:
+    """`buckets`, or as many ranges as the session has shuffle partitions; two at least."""
+    return max(2, buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _range_of(value: Column, bounds: Column, marks: Column, step: int) -> Column:
+    """How many of the sorted `bounds` lie below `value`. `marks` holds every
+    `step`-th bound, so only one step of the bounds is looked through."""
+    whole = F.size(F.filter(marks, lambda b: b < value)) * F.lit(step)
+    return whole + F.size(F.filter(F.slice(bounds, whole + 1, F.lit(step)), lambda b: b < value))
 
 
 def cumulative_before(
@@ -54,60 +39,71 @@ def cumulative_before(
     sums: dict[str, Column | str],
     group_col: str | None = None,
     tiebreak: list[str] | tuple[str, ...] = (),
-    buckets: int = 64,
-    bounds: list | dict | None = None,
+    buckets: int | None = None,
+    bounds: list | None = None,
 ) -> DataFrame:
     """For each row add `<name>_before` (sum of `expr` over rows ordered strictly
     before it within its group) and `<name>_total` (sum over the group).
 
     Rows are ordered by `order_col`, then `tiebreak`; that order must be total
     within a group (callers pass distinct values or a unique key). `order_col`
-    must be numeric, a date or a timestamp, and never NULL.
+    must be numeric, a date or a timestamp, and never NULL. A NULL group is a
+    group like any other.
 
-    `bounds` may pass precomputed range boundaries (a list, or a dict per
-    group); an empty list puts every row in one range, which callers use when
-    they know the input is small.
+    `bounds` may pass precomputed range boundaries for rows without groups; an
+    empty list puts every row in one range, which callers use when they know the
+    input is small.
     """
     names = list(sums)
+    buckets = range_count(df, buckets)
+    step = max(1, int(buckets**0.5))
+    value = F.col(order_col)
+    quantiles = F.percentile_approx(value, [i / buckets for i in range(1, buckets)], 10_000)
     d = df.withColumns({f"_s_{n}": (F.col(e) if isinstance(e, str) else e) for n, e in sums.items()})
-    if bounds is None:
-        per_group, flat = _bucket_bounds(d, order_col, group_col, buckets)
-    elif isinstance(bounds, dict):
-        per_group, flat = bounds, None
+    small = True
+    if group_col:
+        # Stored, so that both uses below see the same boundaries.
+        cuts = df.groupBy(F.col(group_col).alias("_cut_group")).agg(F.sort_array(F.array_distinct(quantiles)).alias("_cuts"))
+        cuts = materialize(cuts.withColumn("_marks", F.filter("_cuts", lambda _, i: (i + 1) % step == 0)))
+        small = cuts.count() * buckets <= BROADCAST_VALUES
+        same = F.col(group_col).eqNullSafe(F.col("_cut_group"))
+        d = d.join(F.broadcast(cuts) if small else cuts, same)
+        d = d.withColumn("_bucket", _range_of(value, F.col("_cuts"), F.col("_marks"), step))
+        d = d.drop("_cut_group", "_cuts", "_marks")
     else:
-        per_group, flat = None, list(bounds)
-    d = d.withColumn("_bucket", _bucket_expr(order_col, group_col, per_group, flat))
+        if bounds is None:
+            bounds = df.agg(quantiles).first()[0] or []
+        cut = [F.lit(b) for b in sorted(set(bounds))]
+        marks = F.array(*cut[step - 1 :: step]) if len(cut) >= step else F.slice(F.array(*cut), 1, 0)
+        d = d.withColumn("_bucket", _range_of(value, F.array(*cut), marks, step) if cut else F.lit(0))
 
     gcols = [group_col] if group_col else []
     totals = d.groupBy(*gcols, "_bucket").agg(*[F.sum(f"_s_{n}").alias(f"_t_{n}") for n in names])
-    if group_col:
-        wo = Window.partitionBy(group_col).orderBy("_bucket")
-        wg = Window.partitionBy(group_col)
-    else:
-        # The totals table has at most `buckets` rows, so one task is fine here.
-        wo = Window.orderBy("_bucket")
-        wg = Window.partitionBy(F.lit(0))
-    prior = wo.rowsBetween(Window.unboundedPreceding, -1)
+    # Without groups the totals table has at most `buckets` rows, so one task is fine here.
+    whole = Window.partitionBy(*(gcols or [F.lit(0)]))
+    prior = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *gcols,
-        "_bucket",
+        *[F.col(g).alias("_at_group") for g in gcols],
+        F.col("_bucket").alias("_at_bucket"),
         *[F.coalesce(F.sum(f"_t_{n}").over(prior), F.lit(0)).alias(f"_o_{n}") for n in names],
-        *[F.sum(f"_t_{n}").over(wg).alias(f"{n}_total") for n in names],
+        *[F.sum(f"_t_{n}").over(whole).alias(f"{n}_total") for n in names],
     )
     inner = (
         Window.partitionBy(*gcols, "_bucket")
         .orderBy(order_col, *tiebreak)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    joined = d.join(F.broadcast(offsets), on=[*gcols, "_bucket"], how="inner")
+    same = F.col("_bucket") == F.col("_at_bucket")
+    if group_col:
+        same = same & F.col(group_col).eqNullSafe(F.col("_at_group"))
+    joined = d.join(F.broadcast(offsets) if small else offsets, same)
     out = joined.withColumns(
         {
             f"{n}_before": F.col(f"_o_{n}") + F.coalesce(F.sum(f"_s_{n}").over(inner), F.lit(0))
             for n in names
         }
     )
-    drop = ["_bucket"] + [f"_s_{n}" for n in names] + [f"_o_{n}" for n in names]
-    return out.drop(*drop)
+    return out.drop("_bucket", "_at_bucket", "_at_group", *[f"_s_{n}" for n in names], *[f"_o_{n}" for n in names])
 
 
 def row_positions(
@@ -115,7 +111,7 @@ def row_positions(
     order_col: str,
     group_col: str | None = None,
     tiebreak: list[str] | tuple[str, ...] = (),
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact 0-based position of each row in its group (`_pos`) and the group size (`_n`)."""
     out = cumulative_before(df, order_col, {"_c": F.lit(1)}, group_col, tiebreak, buckets)
@@ -137,8 +133,8 @@ def order_statistics(
     count_col: str,
     positions: dict[int, Column],
     group_col: str | None = None,
-    buckets: int = 64,
-    bounds: list | dict | None = None,
+    buckets: int | None = None,
+    bounds: list | None = None,
 ) -> DataFrame:
     """The value at 1-based sorted positions of a multiset given as distinct values with counts.
 

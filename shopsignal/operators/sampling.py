@@ -8,6 +8,8 @@ from `ranking.row_positions`, which never funnels a class into one task.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from shopsignal.operators.ranking import ceil_fraction, row_positions
 
 
 def stratified_split(
-    df: DataFrame, label: str, key: str, p: float = 0.9, seed: int = 1234, buckets: int = 64
+    df: DataFrame, label: str, key: str, p: float | Fraction = 0.9, seed: int = 1234, buckets: int | None = None
 ) -> DataFrame:
     """Add `is_train`: for each label value with n rows, exactly ceil(p*n) rows
     (the first by the seeded order of their key) train; the rest are the holdout."""
@@ -40,7 +42,7 @@ def with_class_weights(split: DataFrame, label: str) -> DataFrame:
 
 
 def permute_columns(
-    df: DataFrame, key: str, columns: list[str] | tuple[str, ...], seed: int = 1234, buckets: int = 64
+    df: DataFrame, key: str, columns: list[str] | tuple[str, ...], seed: int = 1234, buckets: int | None = None
 ) -> DataFrame:
     """Shuffle each listed column independently over all rows, keeping its multiset
     of values (NULLs included). Row i of the output takes the value held by the

@@ -57,7 +57,7 @@ def distinct_sessions(
     """One row per session (rows equal but for `shard`), with the given output columns.
 
     Columns are evaluated before the shuffle, so only what the caller needs is
-    moved. With `first_shard`, the earliest shard the session came in is kept.
+    moved. Copies agree on them, so whole rows are compared, without a sort. With `first_shard`, the earliest shard the session came in is kept.
     Hash partitioning on the full key spreads even a cookie that holds a large
     share of all sessions over all tasks.
     """
@@ -75,7 +75,7 @@ def distinct_sessions(
             F.min("shard").alias("first_shard"),
         )
     else:
-        out = proj.drop("shard").dropDuplicates(key)
+        out = proj.drop("shard").distinct()
     return out.select(*list(cols), *(["first_shard"] if first_shard else []))
 
 

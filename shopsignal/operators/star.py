@@ -155,8 +155,8 @@ class HistoryScope:
     exclude_status: tuple[str, ...] = CANCELLED
 
 
-def scoped_star(order_rows, order_heads, divisions, calendar, users, products, genders, scope: LineScope) -> DataFrame:
-    """Star-joined lines restricted to `scope`. Division and calendar filters are
+def scoped_lines(order_rows, order_heads, divisions, calendar, genders, scope: LineScope) -> DataFrame:
+    """Lines with their order, restricted to `scope`, before users and products are joined. Division and calendar filters are
     broadcast joins on the map side, so out-of-scope lines never reach a shuffle."""
     div_where = F.col("Descrizione").contains(scope.brand)
     cal_where = F.lit(True)
@@ -167,10 +167,7 @@ def scoped_star(order_rows, order_heads, divisions, calendar, users, products, g
     lines = with_divisions(order_rows, divisions, "inner", div_where)
     lines = with_calendar(lines, calendar, "inner", cal_where)
     lines = with_genders(lines, genders)
-    lines = with_heads(lines, order_heads, "inner", valid_status(scope.exclude_status))
-    lines = with_users(lines, users)
-    lines = with_products(lines, products)
-    return lines
+    return with_heads(lines, order_heads, "inner", valid_status(scope.exclude_status))
 
 
 def order_number() -> Column:

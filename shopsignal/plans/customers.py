@@ -38,14 +38,14 @@ def behaviour_table(sessions: DataFrame) -> DataFrame:
     session's hit array on the map side; only small per-session rows shuffle."""
     withid = sessions.withColumn("_id", login_id("customDimensions")).where(F.col("_id").isNotNull())
     per_session = S.distinct_sessions(
-        withid,
+        withid.where(F.size(_transaction_ids()) > 0),
         {
             "emailHashed": "_id",
             "tx": _transaction_ids(),
             "zoom": _event_count(ZOOM_ACTION),
             "policy": _event_count(POLICY_ACTION),
         },
-    ).where(F.size("tx") > 0)
+    )
     return (
         per_session.select("emailHashed", F.explode("tx").alias("transactionId"), "zoom", "policy")
         .groupBy("emailHashed", "transactionId")
@@ -65,7 +65,7 @@ def behaviour_counts(spark: SparkSession, root: str, out_root: str | None = None
 def identity_links(sessions: DataFrame) -> DataFrame:
     """Distinct sessions exploded to (cookie, id, date) for each non-empty login value."""
     s = S.distinct_sessions(
-        sessions,
+        sessions.where(F.size(login_ids("customDimensions")) > 0),
         {"fullVisitorId": "fullVisitorId", "ids": login_ids("customDimensions"), "date": session_date("date")},
     )
     return s.select("fullVisitorId", F.explode("ids").alias("id"), "date")
@@ -170,7 +170,9 @@ def web_order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
         & h["transaction"]["transactionId"].isNotNull()
         & (h["transaction"]["transactionId"] != F.lit("")),
     )
-    s = S.distinct_sessions(t.web_sessions, {"tx": F.transform(tx_hits, lambda h: h["transaction"])})
+    s = S.distinct_sessions(
+        t.web_sessions.where(F.size(tx_hits) > 0), {"tx": F.transform(tx_hits, lambda h: h["transaction"])}
+    )
     web = (
         s.select(F.explode("tx").alias("h"))
         .groupBy(blanks_trimmed(F.col("h.transactionId")).alias("order_no"))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.functions import blanks_trimmed, ratio
 from shopsignal.operators import changes as C
 from shopsignal.operators import star as ST
-from shopsignal.plans.storage import new_location, write_table
+from shopsignal.plans.storage import materialize, new_location, write_table
 from shopsignal.sources import STAR_TABLES, Tables
+from shopsignal.streaming.changes import merge_change_batch
+from shopsignal.streaming.table import VersionedTable
 
 # (foreign key in order_rows, dimension table, its key)
 FOREIGN_KEYS = (
@@ -24,28 +28,27 @@ FOREIGN_KEYS = (
 
 def star_orphan_keys(spark: SparkSession, root: str) -> DataFrame:
     """Per foreign key of the order lines: NULL keys, lines pointing nowhere and
-    the distinct dangling values. Lines are first reduced to (key, lines) so the
-    join with a large dimension moves one row per key value, not per line."""
+    the distinct dangling values. The lines are read once and reduced to one row per
+    key value, so the join with the dimensions moves no single lines."""
     t = Tables(spark, root)
-    lines = ST.distinct_lines(t.order_rows)
-    parts = []
-    for fk, table, pk in FOREIGN_KEYS:
-        per_key = lines.groupBy(F.col(fk).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
-        dim = t[table].select(F.col(pk).alias("_k")).distinct().withColumn("_hit", F.lit(True))
-        j = per_key.join(dim, "_k", "left")
-        parts.append(
-            j.agg(
-                F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_n"))), F.lit(0)).cast("long").alias("lines_null"),
-                F.coalesce(
-                    F.sum(F.when(F.col("_k").isNotNull() & F.col("_hit").isNull(), F.col("_n"))), F.lit(0)
-                ).cast("long").alias("lines_orphan"),
-                F.count_if(F.col("_k").isNotNull() & F.col("_hit").isNull()).alias("orphan_keys"),
-            ).select(F.lit(fk).alias("fk_column"), "lines_null", "lines_orphan", "orphan_keys")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    keys = F.array(*[F.struct(F.lit(fk).alias("fk"), F.col(fk).cast("long").alias("k")) for fk, _, _ in FOREIGN_KEYS])
+    per_key = (
+        ST.distinct_lines(t.order_rows)
+        .select(F.explode(keys).alias("e"))
+        .groupBy(F.col("e.fk").alias("fk_column"), F.col("e.k").alias("_k"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    known = [t[table].select(F.lit(fk).alias("fk_column"), F.col(pk).cast("long").alias("_k")) for fk, table, pk in FOREIGN_KEYS]
+    known = reduce(DataFrame.unionByName, known).distinct().withColumn("_hit", F.lit(True))
+    orphan = F.col("_k").isNotNull() & F.col("_hit").isNull()
+    found = per_key.join(known, ["fk_column", "_k"], "left").groupBy("fk_column").agg(
+        F.sum(F.when(F.col("_k").isNull(), F.col("_n"))).alias("lines_null"),
+        F.sum(F.when(orphan, F.col("_n"))).alias("lines_orphan"),
+        F.count_if(orphan).alias("orphan_keys"),
+    )
+    # Every key has its row, also when there are no lines.
+    every = spark.createDataFrame([(fk,) for fk, _, _ in FOREIGN_KEYS], "fk_column string")
+    return every.join(found, "fk_column", "left").na.fill(0)
 
 
 def _presence(lines: DataFrame, dim: DataFrame, fk: str, pk: str, flag: str, broadcast: bool = False) -> DataFrame:
@@ -125,15 +128,30 @@ def current_lines(t: Tables) -> DataFrame:
     return C.apply_decisions(ST.distinct_lines(t.order_rows), decisions)
 
 
-def order_rows_upsert(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """Current state of every line after the change feed; see `streaming` for the
-    incremental, restartable form of the same merge."""
-    from shopsignal.streaming.changes import merge_change_batch
+def order_rows_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the change feed into the line table at `table` (a new one if not given)
+    and return its current lines.
 
+    `table` also keeps how far the feed was read: a later run merges only messages
+    that arrived since, and reading some of them twice changes nothing. The position
+    is committed last, so a run that dies is repeated as a whole."""
     t = Tables(spark, root)
-    location = new_location(spark, "order_rows_current", out_root)
-    state = merge_change_batch(spark, ST.distinct_lines(t.order_rows), t.order_row_changes, location, batch_id=0)
-    return write_table(state, f"{location}/lines")
+    location = table or new_location(spark, "order_rows_current")
+    position = VersionedTable(spark, f"{location}/position")
+    decisions = VersionedTable(spark, f"{location}/decisions")
+    last = position.read()
+    until = last.first()["until"] if last is not None else None
+    feed = t.order_row_changes
+    if until is not None:
+        feed = feed.where(F.col("DataCaricamento") >= F.lit(until))
+    arrived = materialize(feed.agg(F.max("DataCaricamento").alias("until")))
+    # Messages that arrive while this runs belong to the next run.
+    feed = feed.join(F.broadcast(arrived), F.col("DataCaricamento") <= F.col("until")).drop("until")
+    batch = max(decisions.versions(), default=-1) + 1
+    state = merge_change_batch(spark, ST.distinct_lines(t.order_rows), feed, location, batch, decisions=decisions)
+    lines = VersionedTable(spark, f"{location}/lines").commit(batch, state, whole=True)
+    position.commit(batch, arrived)
+    return lines
 
 
 def return_rate_current_by_month(spark: SparkSession, root: str) -> DataFrame:

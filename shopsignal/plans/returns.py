@@ -3,7 +3,7 @@ evaluation, a shuffle-and-refit feature test and a small model search."""
 
 from __future__ import annotations
 
-import time
+from fractions import Fraction
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -168,6 +168,11 @@ def fit_and_evaluate(
     return model, hold, MT.auc_value(hold, "score", "is_returned"), MT.best_f1(hold, "score", "is_returned")
 
 
+def _model_setting(root: str) -> str:
+    """The session setting that names the latest return model of one data folder."""
+    return f"shopsignal.return_model.{root.rstrip('/')}"
+
+
 def return_prediction(
     spark: SparkSession, root: str, out_root: str | None = None, p: float = SPLIT_P, seed: int = SEED
 ) -> DataFrame:
@@ -182,19 +187,19 @@ def return_prediction(
         [(model_path, auc, f1)], "model_path string, auc double, best_f1 double"
     )
     write_table(metrics, new_location(spark, "return_model_metrics", out_root))
-    spark.conf.set("shopsignal.return_model.path", model_path)
+    spark.conf.set(_model_setting(root), model_path)
     return scores
 
 
 def return_scores(spark: SparkSession, root: str, model_path: str | None = None, out_root: str | None = None) -> DataFrame:
     """Score every in-scope line (labelled or not) with a saved return model.
-    Without `model_path` the model saved by the latest `return_prediction` in
-    this session is used, fitting one first if there is none."""
+    Without `model_path` the model that `return_prediction` saved last in this session
+    for the same data folder is used, fitting one first if there is none."""
     if model_path is None:
-        model_path = spark.conf.get("shopsignal.return_model.path", None)
+        model_path = spark.conf.get(_model_setting(root), None)
         if model_path is None:
             return_prediction(spark, root, out_root)
-            model_path = spark.conf.get("shopsignal.return_model.path")
+            model_path = spark.conf.get(_model_setting(root))
     model = PipelineModel.load(model_path)
     tt = training_frame(Tables(spark, root))
     scored = MD.score(model, tt).select(MD.KEY, "score")
@@ -235,7 +240,7 @@ def permutation_retrain(
     )
 
 
-# Settings tried per family; small on purpose, within a total time budget.
+# Settings tried per family; small on purpose, as every one is a fit.
 SEARCH_GRID = {
     "gradient_boosted_trees": [{"maxIter": 30, "maxDepth": 4}, {"maxIter": 60, "maxDepth": 6}],
     "logistic_regression": [{"regParam": 0.01}, {"regParam": 0.1, "elasticNetParam": 0.5}],
@@ -247,25 +252,28 @@ def model_search(
     spark: SparkSession,
     root: str,
     out_root: str | None = None,
-    budget_seconds: float = 600.0,
+    most_rows: int = 500_000,
     p: float = SPLIT_P,
     seed: int = SEED,
 ) -> DataFrame:
     """Leaderboard of classifier families on one split. Each family's settings are
     chosen on a seeded validation split of the training rows only; the best
-    setting is refitted on all training rows and scored on the holdout. Once the
-    time budget is spent, only each family's first setting is tried."""
-    start = time.monotonic()
+    setting is refitted on the training rows and scored on the whole holdout. Fits use at
+    most about `most_rows` labelled training rows, a seeded share of each class: with the
+    fixed number of fits that bounds the time, and no clock decides what is tried."""
     data = _split_weighted(_labelled_rows(spark, root), p, seed)
     train = data.where("is_train").drop("is_train")
+    rows = train.count()
+    if rows > most_rows:
+        share = SP.stratified_split(train, "is_returned", MD.KEY, Fraction(most_rows, rows), seed + 2)
+        train = materialize(share.where("is_train").drop("is_train"))
+        data = train.withColumn("is_train", F.lit(True)).unionByName(data.where("not is_train"))
     inner = materialize(SP.stratified_split(train, "is_returned", MD.KEY, p, seed + 1))
     board = []
     best = None
     for family, grid in SEARCH_GRID.items():
         chosen, chosen_auc = grid[0], None
-        for i, params in enumerate(grid):
-            if i > 0 and time.monotonic() - start > budget_seconds:
-                break
+        for params in grid:
             _, _, auc, _ = fit_and_evaluate(spark, inner, family=family, params=params, seed=seed)
             if chosen_auc is None or (auc is not None and auc > chosen_auc):
                 chosen, chosen_auc = params, auc

@@ -136,27 +136,24 @@ LINE_FEATURE_COLUMNS = (
 )
 
 
-def scoped_lines(t: Tables, scope: ST.LineScope = ST.LineScope()) -> DataFrame:
-    """In-scope star lines with keys, SKU parts and genders, before basket features."""
-    lines = ST.scoped_star(
-        t.order_rows, t.order_heads, t.divisions, t.calendar_days, t.shop_users, t.product_hier, t.genders, scope
-    )
+def line_features(t: Tables, scope: ST.LineScope = ST.LineScope()) -> DataFrame:
+    """The return model's line table: one row per in-scope line.
+
+    Lines are stored once they have their order, as the check for very large
+    orders and the basket windows both read them; users and products come after."""
+    lines = ST.scoped_lines(t.order_rows, t.order_heads, t.divisions, t.calendar_days, t.genders, scope)
     lines = lines.withColumns(
         {
             "order_no": ST.order_number(),
             "order_date": F.to_date("Data"),
-            "customer_id": ST.customer_id(),
             "product_code": product_code(),
             "model_code": F.substring("Codice12", 1, 8),
             "variant": F.substring("Codice12", 11, 2),
         }
     )
-    return _gender_columns(lines)
-
-
-def line_features(t: Tables, scope: ST.LineScope = ST.LineScope()) -> DataFrame:
-    """The return model's line table: one row per in-scope line."""
-    return B.add_basket_features(scoped_lines(t, scope)).select(*LINE_FEATURE_COLUMNS)
+    lines = B.add_basket_features(write_table(lines, new_location(t.spark, "scoped_lines")))
+    lines = ST.with_products(ST.with_users(lines, t.shop_users), t.product_hier)
+    return _gender_columns(lines.withColumn("customer_id", ST.customer_id())).select(*LINE_FEATURE_COLUMNS)
 
 
 def order_line_features(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

@@ -81,9 +81,11 @@ def rfm_by_customer(
     out_root: str | None = None,
 ) -> DataFrame:
     """RFM per hashed e-mail over a shard range; writes the scores table and returns it.
-    The top six are `rfm_top(result)`."""
+    The best six customers go to a report table next to it."""
     scores = customer_scores(spark, root, start, end, k, as_of)
-    return write_table(scores, new_location(spark, "rfm_customer_scores", out_root))
+    scores = write_table(scores, new_location(spark, "rfm_customer_scores", out_root))
+    write_table(R.rfm_top(scores), new_location(spark, "rfm_customer_top", out_root))
+    return scores
 
 
 def rfm_by_cookie(

@@ -12,7 +12,7 @@ def test_return_prediction_and_saved_model_agree(spark, root):
     split = returns.stratified_split(spark, root)
     holdout_ids = {r["ID_RigheOrdini"] for r in split.where(~F.col("is_train")).collect()}
     assert {r["ID_RigheOrdini"] for r in rows} == holdout_ids
-    path = spark.conf.get("shopsignal.return_model.path")
+    path = spark.conf.get(f"shopsignal.return_model.{root}")
     again = {r["ID_RigheOrdini"]: r["score"] for r in returns.return_scores(spark, root, path).collect()}
     for r in rows:
         assert abs(again[r["ID_RigheOrdini"]] - r["score"]) < 1e-9
