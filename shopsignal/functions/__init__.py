@@ -6,6 +6,7 @@ from shopsignal.functions.columns import (
     customer_key,
     session_date,
     revenue_units,
+    utc_date,
     custom_dimension,
     custom_dimension_count,
     login_id,
@@ -26,6 +27,7 @@ __all__ = [
     "customer_key",
     "session_date",
     "revenue_units",
+    "utc_date",
     "custom_dimension",
     "custom_dimension_count",
     "login_id",

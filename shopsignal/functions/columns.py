@@ -44,6 +44,11 @@ def session_date(c="date") -> Column:
     return F.try_to_date(_col(c), "yyyyMMdd")
 
 
+def utc_date(c) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(c)) / F.lit(86_400)).cast("int"))
+
+
 def revenue_units(c="totals.transactionRevenue") -> Column:
     """Revenue in millionths to currency units, as a double."""
     return _col(c).cast("double") / F.lit(float(MICROS_PER_UNIT))

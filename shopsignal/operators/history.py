@@ -15,7 +15,7 @@ runs inside each range, so the figures stay exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.operators import ranking as R
@@ -23,12 +23,14 @@ from shopsignal.operators import ranking as R
 PURCHASE_KEY = ("customer_id", "order_no", "order_date", "promo", "device")
 
 
-def purchases(lines: DataFrame) -> DataFrame:
+def purchases(lines: DataFrame, *more: Column) -> DataFrame:
     """Collapse lines (with customer_id, order_no, order_date, promo, device and
-    FlagReso) to purchases: has_return = greatest flag, n_lines = lines."""
+    FlagReso) to purchases: has_return = greatest flag, n_lines = lines, and `more`
+    aggregates of the caller's."""
     return lines.groupBy(*PURCHASE_KEY).agg(
         F.max("FlagReso").cast("int").alias("has_return"),
         F.count(F.lit(1)).alias("n_lines"),
+        *more,
     )
 
 

@@ -59,16 +59,19 @@ def training_frame(
     scope: ST.LineScope = ST.LineScope(),
     history: ST.HistoryScope = ST.HistoryScope(),
     behaviour: DataFrame | None = None,
+    purchases: DataFrame | None = None,
+    more: tuple[str, ...] = (),
 ) -> DataFrame:
     """One row per in-scope line with basket, history, discount, gender and behaviour
     features. History attaches by order number, taking the purchase with the
-    lowest sequence number, so split shipments never multiply a line."""
+    lowest sequence number, so split shipments never multiply a line. `purchases` may
+    replace the history table; its columns named in `more` are attached too."""
     lines = line_features(t, scope)
-    h = history_table(t, history)
+    h = purchases if purchases is not None else history_table(t, history)
     first = h.groupBy("order_no").agg(
         F.min(
             F.struct("order_seq", "customer_id", "order_date", "promo", "device", "days_since_last",
-                     "days_since_first", "prior_returns")
+                     "days_since_first", "prior_returns", *more)
         ).alias("_h")
     ).select(
         F.col("order_no").alias("_ono"),
@@ -77,6 +80,7 @@ def training_frame(
         F.col("_h.days_since_last").alias("days_since_last"),
         F.col("_h.days_since_first").alias("days_since_first"),
         F.col("_h.prior_returns").alias("prior_returns"),
+        *[F.col(f"_h.{c}").alias(c) for c in more],
         F.lit(True).alias("_has_history"),
     )
     b = behaviour if behaviour is not None else behaviour_table(t.web_sessions)
@@ -96,7 +100,7 @@ def training_frame(
             .cast("int"),
         }
     )
-    return d.select(*TRAINING_COLUMNS)
+    return d.select(*TRAINING_COLUMNS, *more)
 
 
 def training_table(t: Tables) -> DataFrame:

@@ -165,7 +165,7 @@ def order_line_features(spark: SparkSession, root: str, out_root: str | None = N
 # ---------------------------------------------------------------- purchases
 
 
-def _purchase_lines(t: Tables, history: ST.HistoryScope | None = None) -> DataFrame:
+def purchase_lines(t: Tables, history: ST.HistoryScope | None = None) -> DataFrame:
     """Lines with purchase keys: valid head, calendar and account joined (left)."""
     lines = t.order_rows
     if history is not None:
@@ -183,12 +183,13 @@ def _purchase_lines(t: Tables, history: ST.HistoryScope | None = None) -> DataFr
         F.col("Promocodes_ID").alias("promo"),
         F.col("Device_ID").alias("device"),
         "FlagReso",
+        "ID_RigheOrdini",
     )
 
 
 def order_return_flag(spark: SparkSession, root: str) -> DataFrame:
     """Lines collapsed to purchases (all divisions), flagged when any line came back."""
-    p = H.purchases(_purchase_lines(_t(spark, root)))
+    p = H.purchases(purchase_lines(_t(spark, root)))
     return p.select(*H.PURCHASE_KEY, "has_return", "n_lines")
 
 
@@ -199,7 +200,7 @@ def customer_purchases(t: Tables, history: ST.HistoryScope | None = None) -> Dat
     guest order would land in one window partition. The purchases are
     materialized once, since the hot-customer check, the range sample and the
     windows each read them."""
-    lines = _purchase_lines(t, history).where(
+    lines = purchase_lines(t, history).where(
         F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
     )
     return H.add_sequence(materialize(H.purchases(lines)))

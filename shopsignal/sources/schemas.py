@@ -155,6 +155,15 @@ ORDER_ROW_CHANGES = T.StructType(
     ]
 )
 
+RETURN_BOOKINGS = T.StructType(
+    [
+        T.StructField("ID_Reso", T.LongType()),
+        T.StructField("ID_RigheOrdini", T.LongType()),
+        T.StructField("Motivo", T.StringType()),
+        T.StructField("DataReso", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "web_sessions": WEB_SESSIONS,
     "order_rows": ORDER_ROWS,
@@ -165,6 +174,7 @@ SCHEMAS = {
     "genders": GENDERS,
     "calendar_days": CALENDAR_DAYS,
     "order_row_changes": ORDER_ROW_CHANGES,
+    "return_bookings": RETURN_BOOKINGS,
 }
 
 # The seven tables of the order star, fact first.

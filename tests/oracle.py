@@ -18,6 +18,7 @@ TABLES = (
     "genders",
     "calendar_days",
     "order_row_changes",
+    "return_bookings",
 )
 
 

@@ -1,8 +1,34 @@
 """Model jobs: valid probabilities, fit on training rows only, saved model reproduces scores."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from shopsignal.plans import returns, segments
+from conftest import data_root
+from shopsignal.operators import sampling
+from shopsignal.plans import bookings, returns, segments
+
+
+@pytest.fixture(scope="module")
+def large_split(spark):
+    rows = returns._labelled_rows(spark, data_root("sf0.1"))
+    return returns._split_weighted(rows, returns.SPLIT_P, returns.SEED)
+
+
+def test_forest_ranks_returned_lines_higher(spark, large_split):
+    assert returns.fit_and_evaluate(spark, large_split)[2] >= 0.62
+
+
+def test_forest_learns_nothing_from_shuffled_labels(spark, large_split):
+    shuffled = sampling.permute_columns(large_split.drop("weight"), "ID_RigheOrdini", ("is_returned",))
+    data = returns.materialize(sampling.with_class_weights(shuffled, "is_returned"))
+    assert 0.45 <= returns.fit_and_evaluate(spark, data)[2] <= 0.55
+
+
+def test_backtest_predicts_later_months(spark):
+    rows = bookings.return_model_backtest(spark, data_root("sf0.1")).collect()
+    lines = sum(r["test_lines"] for r in rows)
+    assert sum(r["auc"] * r["test_lines"] for r in rows) / lines >= 0.58
+    assert [r["train_lines"] for r in rows] == sorted(r["train_lines"] for r in rows)
 
 
 def test_return_prediction_and_saved_model_agree(spark, root):
