@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from shopsignal.plans.storage import materialize
 
 
+# Edges that one task takes up when the next step starts; small graphs thus make few
+# tasks and few shuffle files, whatever the number of shuffle partitions.
+EDGES_PER_TASK = 250_000
+
+
 def _stars(edges: DataFrame, larger: bool) -> DataFrame:
     """Link every node's larger (or else smaller) neighbours to its smallest one.
 
@@ -46,6 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if mark == seen or mark[0] == 0:
             break
         seen = mark
+        state = state.coalesce(-(-mark[0] // EDGES_PER_TASK))
         state = materialize(_stars(_stars(state, larger=True), larger=False))
     roots = state.select(F.col("b").alias("node")).distinct()
     return state.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
