@@ -236,6 +236,19 @@ def apart_in_buckets(met: DataFrame, members: DataFrame, groups: DataFrame) -> D
     return dealt.groupBy("key", "i", "j").applyInPandas(pairs_apart, f"a {kind}, b {kind}").distinct()
 
 
+def regrouped(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """`groups` (node, component) after more links. Only the links between groups make up
+    the graph that is searched, however large the groups are."""
+    if links.isEmpty():
+        return groups
+    ends = links.join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
+    merged = connected_components(ends.select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b")))
+    known = groups.join(merged.toDF("component", "merged"), "component", "left").select(
+        "node", F.coalesce("merged", "component").alias("component")
+    )
+    return materialize(known.unionByName(merged.join(groups.select("node"), "node", "left_anti")))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id (the smallest doc_id of its group) and kept.
 
@@ -274,16 +287,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b"))
         .distinct()
     )
-    links = materialize(confirmed(starred, sets))
-    groups = connected_components(links)
+    groups = connected_components(confirmed(starred, sets))
     # Members apart from their hub mostly link to the likeliest others; only what then
     # is still apart needs all its pairs looked at.
     members = one.select("id", "signature").dropDuplicates(["id"])
     likely = apart_in_buckets(met, members, groups).join(starred, ["a", "b"], "left_anti")
-    links = links.unionByName(materialize(confirmed(likely, sets)))
-    groups = connected_components(links)
-    rest = materialize(apart_in_buckets(met, members.join(sets, "id"), groups))
-    groups = connected_components(links.unionByName(rest))
+    groups = regrouped(groups, materialize(confirmed(likely, sets)))
+    groups = regrouped(groups, materialize(apart_in_buckets(met, members.join(sets, "id"), groups)))
     final = (
         classes.join(groups.toDF("id", "c"), "id", "left").select("key_a", "key_b", F.coalesce("c", "id").alias("component"))
     )
