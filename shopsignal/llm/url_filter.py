@@ -3,7 +3,8 @@
 Hosts are linked by the absolute links of their pages, and to the domain above them.
 Trust starts at hosts whose pages rules allow and follows links (personalised PageRank);
 distrust starts at hosts whose pages rules block and goes against links, to whoever
-points there. A host with clearly more distrust than trust is blocked."""
+points there, by the share of the pointing host's links and however many others point
+there too. A host with clearly more distrust than trust is blocked."""
 
 from __future__ import annotations
 
@@ -23,7 +24,8 @@ RULES = (
 )
 DAMPING = 0.85
 STEPS = 12
-#: Blocked above this surplus of distrust; a host that rules block as a whole starts with 1 - DAMPING.
+#: Blocked above this surplus of distrust. A host that rules block as a whole has 1 - DAMPING, the most
+#: there is, so a host without trust is blocked when about three in five of its links go to such hosts.
 SURPLUS = 0.5 * (1 - DAMPING)
 LINK = r"""(?i)<a\s[^>]*?\bhref\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
 
@@ -43,7 +45,7 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """(a, b, n): links from host a to host b, a link to the domain above included."""
+    """(a, b, n, above): links from host a to host b; `above` marks the one to the domain above."""
     host, _ = url_parts(F.col("url"))
     target = F.when(F.col("link").startswith("//"), F.concat(F.lit("http:"), "link")).otherwise(F.col("link"))
     out = (
@@ -57,22 +59,28 @@ def host_links(pages: DataFrame) -> DataFrame:
     # but a blocked host neither its domain nor its neighbours.
     above = pages.select(host.alias("a")).where("a != ''").distinct()
     above = above.select("a", F.regexp_extract("a", r"^[^.]+\.(.+\..+)$", 1).alias("b")).where("b != ''")
-    return out.unionByName(above.withColumn("n", F.lit(1).cast("long"))).groupBy("a", "b").agg(F.sum("n").alias("n"))
+    return out.withColumn("above", F.lit(False)).unionByName(above.select("a", "b", F.lit(1).cast("long").alias("n"), F.lit(True).alias("above")))
 
 
 def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int = STEPS) -> DataFrame:
     """(host, trust, distrust) after `steps` steps from seeds (host, trust, distrust).
 
-    A host passes its trust on to the hosts it links to, and its distrust back to the
-    hosts that link to it, each in proportion to the number of links."""
-    out = links.groupBy("a").agg(F.sum("n").alias("all"))
-    back = links.groupBy("b").agg(F.sum("n").alias("all"))
+    A host passes its trust on to the hosts it links to, in proportion to the number of
+    links. Its distrust is its own and the mean over its links, or that of the domain
+    above if greater, but never more than that of a host blocked as a whole."""
+    trusting = links.groupBy("a").agg(F.sum("n").alias("all"))
+    distrusting = links.groupBy("a", "above").agg(F.sum("n").alias("all"))
+    part = (F.col("n") / F.col("all")).alias("part")
     flows = materialize(
-        links.join(out, "a")
-        .select(F.col("a").alias("host"), F.col("b").alias("to"), F.lit("trust").alias("kind"), (F.col("n") / F.col("all")).alias("part"))
+        links.join(trusting, "a")
+        .select(F.col("a").alias("host"), F.col("b").alias("to"), F.lit("trust").alias("kind"), F.lit("links").alias("way"), part)
         .unionByName(
-            links.join(back, "b").select(
-                F.col("b").alias("host"), F.col("a").alias("to"), F.lit("distrust").alias("kind"), (F.col("n") / F.col("all")).alias("part")
+            links.join(distrusting, ["a", "above"]).select(
+                F.col("b").alias("host"),
+                F.col("a").alias("to"),
+                F.lit("distrust").alias("kind"),
+                F.when(F.col("above"), "above").otherwise("links").alias("way"),
+                part,
             )
         )
     )
@@ -81,12 +89,20 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, step
         .unionByName(seeds.select("host", F.lit("distrust").alias("kind"), ((1 - damping) * F.col("distrust")).alias("score")))
         .where("score > 0")
     )
+    came = lambda way: F.coalesce(F.sum(F.when(F.col("way") == way, F.col("score"))), F.lit(0.0))
+    every = came("own") + F.greatest(came("links"), came("above"))
     state = start
     for step in range(1, steps + 1):
         passed = flows.join(state, ["host", "kind"]).select(
-            F.col("to").alias("host"), "kind", (damping * F.col("part") * F.col("score")).alias("score")
+            F.col("to").alias("host"), "kind", "way", (damping * F.col("part") * F.col("score")).alias("score")
+        )
+        state = (
+            start.withColumn("way", F.lit("own"))
+            .unionByName(passed)
+            .groupBy("host", "kind")
+            .agg(every.alias("score"))
+            .withColumn("score", F.when(F.col("kind") == "trust", F.col("score")).otherwise(F.least("score", F.lit(1 - damping))))
         )
-        state = start.unionByName(passed).groupBy("host", "kind").agg(F.sum("score").alias("score"))
         if step % 4 == 0:
             state = materialize(state)
     score = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)

@@ -62,6 +62,18 @@ def test_urls_follow_the_longest_rule_then_the_graph(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_distrust_reaches_every_host_that_links_to_a_blocked_one(spark):
+    to = lambda *hosts: "".join(f'<a href="http://{h}/">x</a>' for h in hosts)
+    rows = [(0, "http://bad.net/", to("worse.net")), (1, "http://worse.net/", to("bad.net"))]
+    rows += [(i, f"http://www.linker{i}.test/", to("bad.net")) for i in range(2, 10)]
+    rows += [(i, f"http://mixed{i}.test/", to("bad.net", "a.test", "b.test", "c.test")) for i in range(10, 14)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r for r in url_filter.judge_urls(pages).collect()}
+    assert {got[i]["verdict"] for i in range(2, 10)} == {"block"}, "all their links go to a blocked host"
+    assert {got[i]["verdict"] for i in range(10, 14)} == {"allow"}, "one link in four does"
+    assert max(r["distrust"] for r in got.values()) <= 1 - url_filter.DAMPING + 1e-9
+
+
 def test_chats_read_back_exactly(spark):
     # Made-up turns that hold control strings, escapes and nulls.
     turns = [
