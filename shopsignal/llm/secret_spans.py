@@ -35,6 +35,8 @@ HINTS = (
 )
 TAGGED = "tagged"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+#: Characters that close a secret when they follow a pattern match.
+AROUND = frozenset("\"'`()[]{}<>,;.: \t\n\v\f\r")
 BLOCK_WORDS = 64
 OUTSIDE, BEGIN, INSIDE = range(3)
 BUCKETS = 1 << 12
@@ -247,8 +249,25 @@ def tagged_spans(text: str, tags: np.ndarray) -> list[tuple[int, int, int]]:
     return spans
 
 
+def reaches_beyond(text: str, span: tuple[int, int, int], base: list[tuple[int, int, int]]) -> bool:
+    """Whether a tagged span holds more of a secret than the pattern matches inside it.
+
+    Marks behind a closing quote or the like are no part of it, letters and digits always are."""
+    at, rest = span[0], []
+    for start, _, end in base:
+        if start < span[2] and end > at:
+            if end < span[2] and text[end] not in AROUND:
+                return True
+            rest.append(text[at:start])
+            at = end
+    return at == span[0] or any(map(str.isalnum, "".join([*rest, text[at : span[2]]])))
+
+
 def all_spans(traits: WordTraits, texts: list[bytes]) -> list[list[tuple[int, int, int]]]:
-    """The spans of every text: pattern matches, and tagged ones that touch none of them."""
+    """The spans of every text: pattern matches, and tagged ones that reach beyond them.
+
+    A pattern stops at the first character outside its set, which may be in the middle of
+    a secret, so words that hold part of a match are always tagged."""
     field, words = traits.field, [t.split() for t in texts]
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     out: list[list[tuple[int, int, int]]] = [[] for _ in texts]
@@ -267,8 +286,10 @@ def all_spans(traits: WordTraits, texts: list[bytes]) -> list[list[tuple[int, in
     for i in np.unique(text[(traits.hints[code] > 0) | (tags != OUTSIDE)]).tolist():
         plain = texts[i].decode()
         base = pattern_spans(plain)
-        more = tagged_spans(plain, tags[ends[i] - lengths[i] : ends[i]])
-        out[i] = sorted(base + [s for s in more if not any(s[0] < b[2] and b[0] < s[2] for b in base)])
+        own = tags[ends[i] - lengths[i] : ends[i]]
+        if base:
+            own = np.where(own == OUTSIDE, gold_tags(plain), own)
+        out[i] = sorted(base + [s for s in tagged_spans(plain, own) if reaches_beyond(plain, s, base)])
     return out
 
 

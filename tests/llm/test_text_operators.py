@@ -122,6 +122,21 @@ def test_secrets_keep_all_pattern_matches(documents):
     assert secret_spans.find_secrets(documents([]), secret_spans.fitted(documents([]))).count() == 0
 
 
+def test_secrets_are_masked_beyond_the_pattern(documents):
+    # Made-up credentials with characters that no pattern allows.
+    rows = [
+        (1, "login password=Abcdefgh1$restofit then more", "a"),
+        (2, 'set "token": "abcdefgh12", and go on', "a"),
+        (3, "plain words only here", "a"),
+        (4, 'then secret="abcdefgh34"### and password=Abcdefgh1! too', "a"),
+    ]
+    docs = documents(rows)
+    for field in (secret_spans.fitted(docs), secret_spans.fitted(documents(rows[2:3]))):
+        clean = {r["doc_id"]: r["text"] for r in secret_spans.without_secrets(docs, field).collect()}
+        assert clean[1] == "login <secret> then more" and clean[2] == 'set "<secret>", and go on'
+        assert clean[3] == rows[2][1] and clean[4] == 'then <secret>"### and <secret> too'
+
+
 def test_mix_reaches_targets(documents):
     r = random.Random(9)
     rows = [(i, " ".join("w" * r.randint(0, 30)), s) for i, s in enumerate(["a"] * 300 + ["b"] * 40 + ["c"] * 200 + [None] * 60)]
