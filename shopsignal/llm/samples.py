@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sampled_rows(docs: DataFrame, rows: int, *columns: str) -> list:
+def sampled_rows(docs: DataFrame, rows: int, *columns: str, among: Column | None = None) -> list:
     """At most `rows` rows of (doc_id, text, *columns), the same ones on every run.
 
     Documents come in the order of a hash of their id. Only ids are sorted; texts are
-    fetched for the chosen ones alone. Rows with a null doc_id are left out."""
+    fetched for the chosen ones alone. Rows with a null doc_id are left out, and documents
+    without a row for which `among` holds."""
     order = F.xxhash64(F.lit("sample"), "doc_id")
-    ids = docs.where("doc_id is not null").select("doc_id").distinct().orderBy(order, "doc_id").limit(rows)
+    wanted = docs if among is None else docs.where(among)
+    ids = wanted.where("doc_id is not null").select("doc_id").distinct().orderBy(order, "doc_id").limit(rows)
     chosen = docs.select("doc_id", "text", *columns).join(F.broadcast(ids), "doc_id", "left_semi")
     return sorted(chosen.limit(rows).collect(), key=lambda r: (r["doc_id"], r["text"] or ""))

@@ -2,8 +2,8 @@
 
 The field tags every word as the beginning of a secret, its inside, or outside. A word's
 scores come from its own shape, length and wording, from those of its neighbours, and from
-how much of the document looks like code. It is fitted on a bounded sample of documents
-whose tags the patterns give, and so also finds secrets in places that look alike but
+how much of the document looks like code. It is fitted on a bounded sample of documents,
+a part of it drawn from those with secrets, whose tags the patterns give, and so also finds secrets in places that look alike but
 break a pattern. Texts are decoded by Viterbi in blocks of words, all blocks at once."""
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopsignal.llm.blocks import KEPT_WORDS, Numbers, text_slices
 from shopsignal.llm.samples import sampled_rows
@@ -33,6 +34,10 @@ HINTS = (
     (re.compile(rb"AKIA"), False),
     (re.compile(rb"[0-9a-f]{32}"), False),
 )
+#: The same patterns for Spark's own search; the first is slow and only tried on texts with one of its names.
+NAMES = ("password", "passwd", "secret", "token", "api_key", "apikey")
+NAMED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{8}"""
+UNNAMED = "AKIA[A-Z0-9]{12}|[0-9a-f]{32}"
 TAGGED = "tagged"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Characters that close a secret when they follow a pattern match.
@@ -61,6 +66,14 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def has_match(text: Column) -> Column:
+    """Whether a text has a pattern match that is long enough."""
+    named = F.lit(False)
+    for name in NAMES:
+        named = named | F.lower(text).contains(name)
+    return text.rlike(UNNAMED) | (named & text.rlike(NAMED))
+
+
 class WordTraits:
     """Feature buckets, code-likeness and pattern hints of the words seen lately."""
 
@@ -299,8 +312,11 @@ def joined(spans: list[tuple[int, int, int]]) -> str:
 
 
 def fitted(docs: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> Field:
-    """A field fitted on at most `rows` documents."""
-    return fit_field([r["text"] for r in sampled_rows(docs, rows) if r["text"]])
+    """A field fitted on at most `rows` documents, up to an eighth of them drawn from
+    those with a pattern match, so that it also learns from secrets that are rare."""
+    matching = sampled_rows(docs, rows // 8, among=has_match(F.col("text")))
+    others = [r for r in sampled_rows(docs, rows - rows // 8) if not pattern_spans(r["text"] or "")]
+    return fit_field([r["text"] for r in matching + others if r["text"]])
 
 
 def find_secrets(docs: DataFrame, field: Field) -> DataFrame:

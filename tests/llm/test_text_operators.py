@@ -10,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shopsignal.llm import mixing, near_duplicates, packing, secret_spans, token_counts, toxicity
+from shopsignal.llm.samples import sampled_rows
 
 # Made up for the tests: nulls, blanks, repeated rows, special strings and a long text.
 ODD = [
@@ -137,6 +138,18 @@ def test_secrets_are_masked_beyond_the_pattern(documents):
         assert clean[3] == rows[2][1] and clean[4] == 'then <secret>"### and <secret> too'
 
 
+def test_rare_secrets_are_learned(documents):
+    # Made-up credentials.
+    secrets = ["x Api_Key' : 'abcd1234", f"AKIA{'Z9' * 6}", "ab12" * 8, "PASSWD=a.b-c/d+"]
+    near = ["password: short", f"AKIA{'Z' * 11}", "ab12" * 7 + "abc", "token abcdefgh12", None, ""]
+    docs = documents([(i, t, "a") for i, t in enumerate(secrets + near)])
+    found = {r["doc_id"] for r in docs.where(secret_spans.has_match(docs["text"])).collect()}
+    assert found == {i for i, t in enumerate(secrets + near) if secret_spans.pattern_spans(t or "")} == set(range(4))
+    docs = documents([(0, "login password=abcdefgh12 then", "a")] + [(i, f"plain words {i}", "a") for i in range(1, 401)])
+    assert 0 not in {r["doc_id"] for r in sampled_rows(docs, 40)}, "a plain sample misses it"
+    assert secret_spans.fitted(docs, 40).word[0, :, secret_spans.BEGIN].max() > 0
+
+
 def test_mix_reaches_targets(documents):
     r = random.Random(9)
     rows = [(i, " ".join("w" * r.randint(0, 30)), s) for i, s in enumerate(["a"] * 300 + ["b"] * 40 + ["c"] * 200 + [None] * 60)]
