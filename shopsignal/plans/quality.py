@@ -133,20 +133,20 @@ def order_rows_upsert(spark: SparkSession, root: str, table: str | None = None)
     and return its current lines.
 
     `table` also keeps how far the feed was read: a later run merges only messages
-    that arrived since, and reading some of them twice changes nothing. The position
-    is committed last, so a run that dies is repeated as a whole."""
+    that arrived since and those without an arrival time, and reading some of them
+    twice changes nothing. The position is committed last, so a run that dies is repeated as a whole."""
     t = Tables(spark, root)
     location = table or new_location(spark, "order_rows_current")
     position = VersionedTable(spark, f"{location}/position")
     decisions = VersionedTable(spark, f"{location}/decisions")
     last = position.read()
     until = last.first()["until"] if last is not None else None
-    feed = t.order_row_changes
+    feed, arrival = t.order_row_changes, F.col("DataCaricamento")
     if until is not None:
-        feed = feed.where(F.col("DataCaricamento") >= F.lit(until))
-    arrived = materialize(feed.agg(F.max("DataCaricamento").alias("until")))
+        feed = feed.where(arrival.isNull() | (arrival >= F.lit(until)))
+    arrived = materialize(feed.agg(F.greatest(F.max(arrival), F.lit(until).cast("timestamp")).alias("until")))
     # Messages that arrive while this runs belong to the next run.
-    feed = feed.join(F.broadcast(arrived), F.col("DataCaricamento") <= F.col("until")).drop("until")
+    feed = feed.join(F.broadcast(arrived), arrival.isNull() | (arrival <= F.col("until"))).drop("until")
     batch = max(decisions.versions(), default=-1) + 1
     state = merge_change_batch(spark, ST.distinct_lines(t.order_rows), feed, location, batch, decisions=decisions)
     lines = VersionedTable(spark, f"{location}/lines").commit(batch, state, whole=True)

@@ -13,9 +13,9 @@ def test_later_runs_continue_from_the_feed_position(spark):
     empty = {f.name: None for f in SCHEMAS["order_rows"]}
     spark.createDataFrame([tuple((empty | r).values()) for r in lines], SCHEMAS["order_rows"]).write.parquet(f"{root}/order_rows.parquet")
 
-    def arrive(day: int, line: int, operation: str) -> None:
+    def arrive(day: int, line: int, operation: str, timed: bool = True) -> None:
         at = dt.datetime(2017, 9, day)
-        row = {"ID_RigheOrdini": line, "Operazione": operation, "FlagReso": 1, "DataAggiornamento": at, "DataCaricamento": at}
+        row = {"ID_RigheOrdini": line, "Operazione": operation, "FlagReso": 1, "DataAggiornamento": at, "DataCaricamento": at if timed else None}
         schema = SCHEMAS["order_row_changes"]
         spark.createDataFrame([tuple(row.get(f.name) for f in schema)], schema).write.mode("append").parquet(f"{root}/order_row_changes.parquet")
 
@@ -28,3 +28,5 @@ def test_later_runs_continue_from_the_feed_position(spark):
     arrive(1, 1, "U")
     arrive(2, 2, "D")
     assert flags() == {0: 1, 1: 1, 3: 0}
+    arrive(1, 3, "U", timed=False)
+    assert flags() == flags() == {0: 1, 1: 1, 3: 1}
