@@ -29,8 +29,10 @@ from shopsignal.plans.storage import materialize, new_location, write_table
 WORDS = 5
 PERCENT = 75
 SLOTS, ROWS = 128, 4
-#: Signatures that agree on less are not compared: four standard errors below the threshold.
-SURELY_APART = PERCENT / 100 - 4 * (0.75 * 0.25 / SLOTS) ** 0.5
+ERROR = (PERCENT / 100 * (1 - PERCENT / 100) / SLOTS) ** 0.5
+#: Signatures that agree on less are no likely partners, and below the second limit not compared at all;
+#: at six standard errors under the threshold that loses fewer pairs than the bands do.
+LIKELY, SURELY_APART = PERCENT / 100 - 4 * ERROR, PERCENT / 100 - 6 * ERROR
 BLOCK = 1024
 LIKELIEST = 4
 OPEN = np.uint64(2**64 - 1)
@@ -197,7 +199,7 @@ def pairs_apart(block: pd.DataFrame) -> pd.DataFrame:
             other = other[other > row]
         agree = table[1][other] == table[0][row]
         shared = agree.sum(axis=1)
-        near = shared >= SURELY_APART * SLOTS
+        near = shared >= (SURELY_APART if exact else LIKELY) * SLOTS
         other, agree, shared = other[near], agree[near], shared[near]
         own = agree.reshape(len(other), SLOTS // ROWS, ROWS).all(axis=2).argmax(axis=1) == band
         other, shared = other[own], shared[own]

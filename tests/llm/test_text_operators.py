@@ -6,6 +6,8 @@ import os
 import random
 import zlib
 
+import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -102,6 +104,15 @@ def test_near_duplicates_match_comparing_all_pairs(documents):
     assert kept.count() == len({find(d) for d in sets}) and "key" in kept.columns
 
 
+def test_overlapping_sets_are_linked_though_signatures_differ():
+    items = np.arange(100, dtype=np.uint64)
+    one = np.arange(near_duplicates.SLOTS, dtype=np.uint16)
+    other = np.where(one < 72, one, one + 1000).astype(np.uint16)
+    block = pd.DataFrame({"id": [1, 2], "component": [1, 2], "signature": [one.tobytes(), other.tobytes()]})
+    block = block.assign(key=near_duplicates.band_keys(one[None])[0, 0], own=0, i=0, j=0, items=[items.tobytes(), items[:80].tobytes()])
+    assert near_duplicates.pairs_apart(block).to_numpy().tolist() == [[2, 1]]
+
+
 def test_secrets_keep_all_pattern_matches(documents):
     # Made-up credentials.
     rows = [r for r in ODD if r[0] is not None] + [
