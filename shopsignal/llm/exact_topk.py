@@ -21,7 +21,7 @@ BEST = 20
 QUERY_EVERY = 20
 SCALE = 64
 #: Shares of each list read before bounds are compared; after the last, all is read.
-STRIDES = (0.05, 0.25)
+STRIDES = (0.05, 0.25, 0.5, 0.75, 0.9)
 TOGETHER = 128
 
 
@@ -39,41 +39,39 @@ def search_lists(
     x, queries = (v.astype(np.float32 if exact_in_single else np.float64) for v in (x, queries))
     lists = np.sort(x, axis=0)
     bottom, top = lists[0], lists[-1]
-    strides = []
+    own = np.searchsorted(ids, query_ids)
+    own = np.where(ids[own % len(ids)] == query_ids, own, -1)
+    waiting = np.arange(len(queries))
     for share in STRIDES:
+        if not len(waiting) or len(ids) <= 2 * k:
+            break
         depth = min(len(ids) - 1, int(share * len(ids)))
         high, low = lists[-1 - depth], lists[depth]
-        from_top, from_bottom = x >= high, x <= low
-        strides.append(
-            (high, low, np.maximum(x - high, 0).T, np.minimum(x - low, 0).T, ((x - bottom) * from_top).T, ((x - top) * from_bottom).T)
-        )
-    for start in range(0, len(queries), TOGETHER):
-        q = queries[start : start + TOGETHER]
-        up, down = np.maximum(q, 0), np.minimum(q, 0)
-        own = np.searchsorted(ids, query_ids[start : start + TOGETHER])
-        own = np.where(ids[own % len(ids)] == query_ids[start : start + TOGETHER], own, -1)
-        waiting = np.arange(len(q))
-        for high, low, above, below, shown_above, shown_below in strides:
-            if not len(waiting) or len(ids) <= 2 * k:
-                break
-            u, d = up[waiting], down[waiting]
+        above, below = np.maximum(x - high, 0).T, np.minimum(x - low, 0).T
+        shown_above, shown_below = ((x - bottom) * (x >= high)).T, ((x - top) * (x <= low)).T
+        left = []
+        for start in range(0, len(waiting), TOGETHER):
+            some = waiting[start : start + TOGETHER]
+            u, d = np.maximum(queries[some], 0), np.minimum(queries[some], 0)
             most = u @ above + d @ below + (u @ high + d @ low)[:, None]
             least = u @ shown_above + d @ shown_below + (u @ bottom + d @ top)[:, None]
-            hidden = np.flatnonzero(own[waiting] >= 0)
-            least[hidden, own[waiting[hidden]]] = -np.inf
-            most[hidden, own[waiting[hidden]]] = -np.inf
+            hidden = np.flatnonzero(own[some] >= 0)
+            least[hidden, own[some[hidden]]] = -np.inf
+            most[hidden, own[some[hidden]]] = -np.inf
             sure = np.partition(least, least.shape[1] - k, axis=1)[:, -k]
             open_ = most >= sure[:, None]
             few = open_.sum(axis=1) <= max(4 * k, len(ids) // 16)
             for row in np.flatnonzero(few).tolist():
-                left = np.flatnonzero(open_[row])
-                yield from resolved(start + int(waiting[row]), ids[left], x[left] @ u[row] + x[left] @ d[row], k)
-            waiting = waiting[~few]
-        if len(waiting):
-            scores = q[waiting] @ x.T
-            for row, at in enumerate(waiting.tolist()):
-                rest = np.delete(np.arange(len(ids)), own[at]) if own[at] >= 0 else slice(None)
-                yield from resolved(start + at, ids[rest], scores[row][rest], k)
+                near = np.flatnonzero(open_[row])
+                yield from resolved(int(some[row]), ids[near], x[near] @ queries[some[row]], k)
+            left.append(some[~few])
+        waiting = np.concatenate(left)
+    for start in range(0, len(waiting), TOGETHER):
+        some = waiting[start : start + TOGETHER]
+        scores = queries[some] @ x.T
+        for row, at in enumerate(some.tolist()):
+            rest = np.delete(np.arange(len(ids)), own[at]) if own[at] >= 0 else slice(None)
+            yield from resolved(at, ids[rest], scores[row][rest], k)
 
 
 def resolved(query: int, ids: np.ndarray, scores: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -36,6 +36,20 @@ def test_searches_match_brute_force(spark, search, kind, prepare):
     assert top_matches(table.limit(0), F.col("vec_id") % 20 == 0, 10, search, kind).count() == 0
 
 
+def test_bounds_decide_before_all_is_read(monkeypatch):
+    r = np.random.default_rng(6)
+    x, sizes, resolved = r.standard_normal((4000, 32)), [], exact_topk.resolved
+    monkeypatch.setattr(exact_topk, "resolved", lambda q, ids, *rest: sizes.append(len(ids)) or resolved(q, ids, *rest))
+    ids = np.arange(len(x))
+    found = {q: best.tolist() for q, best, _ in exact_topk.search_lists(ids, x, ids[:200], x[:200], 20)}
+    whole = exact_topk.whole(x)
+    for q in range(200):
+        scores = whole @ whole[q]
+        scores[q] = -np.inf
+        assert found[q] == np.lexsort((ids, -scores))[:20].tolist()
+    assert len(sizes) == 200 and max(sizes) <= len(x) // 16
+
+
 def test_urls_follow_the_longest_rule_then_the_graph(spark):
     link = '<a href="http://bad.example.com/de/">x</a>'
     rows = [
