@@ -4,12 +4,9 @@ import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
+from folders import data_root
 
-def data_root(sf: str = "sf0.01") -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, sf)
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
 @pytest.fixture(scope="session")
@@ -41,4 +38,4 @@ def root():
 
 @pytest.fixture(scope="session")
 def odd_root():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    return data_root("odd")

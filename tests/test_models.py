@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from folders import data_root
 from shopsignal.operators import sampling
 from shopsignal.plans import bookings, returns, segments
 
