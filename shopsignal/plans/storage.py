@@ -40,9 +40,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write Parquet to a new folder and return the table read back from it."""
+    """Write Parquet to a new folder and return the table read back from it.
+
+    The schema is known, so no file is opened to find it, and an empty table can be read."""
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
