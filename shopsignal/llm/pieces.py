@@ -10,6 +10,8 @@ import os
 import re
 
 _CUT = re.compile(r"(?<=\S)(?=[ ]\S)")
+#: All white space but blanks and line feeds.
+_OTHER_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -21,7 +23,8 @@ def pieces(text: str) -> list[str]:
     """Pieces that join up to the text again and tokenize independently."""
     if not text:
         return []
-    if len(text.split()) == text.count(" ") + text.count("\n") + 1 and "\0" not in text:
-        # All white space is single: no run of blanks can reach over a cut.
+    single = len(text.split()) == text.count(" ") + text.count("\n") + 1
+    if single and "\0" not in text and not any(c in text for c in _OTHER_SPACE):
+        # All white space is a single blank or line feed: no run can reach over a cut.
         return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
     return _CUT.split(text)
