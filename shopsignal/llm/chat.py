@@ -30,8 +30,22 @@ def unescaped(text: Column) -> Column:
     return F.array_join(plain, "\\")
 
 
-def format_conversations(turns: DataFrame) -> DataFrame:
-    """(conv_id, formatted) from rows of (conv_id, turn, role, text).
+def ends_of(lengths: Column) -> Column:
+    """Running sums."""
+    start = F.struct(F.lit(0).cast("long").alias("sum"), F.slice(F.array(F.lit(0).cast("long")), 1, 0).alias("all"))
+
+    def add(so_far: Column, length: Column) -> Column:
+        end = so_far["sum"] + length
+        return F.struct(end.alias("sum"), F.concat(so_far["all"], F.array(end)).alias("all"))
+
+    return F.aggregate(lengths, start, add, lambda done: done["all"])
+
+
+def format_conversations(turns: DataFrame, learned_role: str = LEARNED_ROLE) -> DataFrame:
+    """(conv_id, formatted, learned) from rows of (conv_id, turn, role, text).
+
+    `learned` is the loss mask: start and length, in code points, of every stretch of the
+    formatted text to learn from. Those are the texts of `learned_role`, without any mark.
 
     Turns are sorted by turn, then role and text; repeated rows stay. A null text or
     role is an empty one; rows with a null conv_id form one conversation. An empty
@@ -44,13 +58,26 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     sorted_turns = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(said)).alias("turns"))
     # A block opens where the role changes; other turns continue the one before.
     opens = lambda t, i: (i == 0) | (F.get(F.col("turns"), i - 1)["role"] != t["role"])
-    written = F.transform(
-        "turns",
-        lambda t, i: F.when(
-            opens(t, i), F.concat(F.when(i > 0, F.lit(END)).otherwise(F.lit("")), F.lit(START), t["role"], F.lit(TEXT), t["text"])
-        ).otherwise(F.concat(F.lit(NEXT), t["text"])),
+    mark = lambda t, i: F.when(
+        opens(t, i), F.concat(F.when(i > 0, F.lit(END)).otherwise(F.lit("")), F.lit(START), t["role"], F.lit(TEXT))
+    ).otherwise(F.lit(NEXT))
+    written = sorted_turns.select("conv_id", "turns", F.transform("turns", lambda t, i: F.concat(mark(t, i), t["text"])).alias("written"))
+    placed = written.select(
+        "conv_id",
+        F.concat(F.array_join("written", ""), F.lit(END)).alias("formatted"),
+        F.arrays_zip("turns", ends_of(F.transform("written", lambda w: F.length(w).cast("long"))).alias("end")).alias("turns"),
+    )
+    of_role = F.filter("turns", lambda t: t["turns"]["role"] == escaped(F.lit(learned_role)))
+    length = lambda t: F.length(t["turns"]["text"]).cast("long")
+    stretch = lambda t: F.struct((t["end"] - length(t)).alias("start"), length(t).alias("length"))
+    return placed.select("conv_id", "formatted", F.transform(of_role, stretch).alias("learned"))
+
+
+def learned_text(formatted: Column, learned: Column) -> Column:
+    """All text under the loss mask as it was said, in order, with nothing between."""
+    return F.array_join(
+        F.transform(learned, lambda m: unescaped(F.substring(formatted, (m["start"] + 1).cast("int"), m["length"].cast("int")))), ""
     )
-    return sorted_turns.select("conv_id", F.concat(F.array_join(written, ""), F.lit(END)).alias("formatted"))
 
 
 def read_turns(formatted: DataFrame) -> DataFrame:
@@ -69,12 +96,11 @@ def read_turns(formatted: DataFrame) -> DataFrame:
 
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Formats conversations and reports what the formatted text holds: the number of
-    turns, a digest of all turns, the length and digest of the text to learn from (what
-    the learned role says), and the formatted length."""
+    turns, a digest of all turns, the length and digest of the text under the loss mask, and
+    the formatted length."""
     read = read_turns(format_conversations(turns))
     everything = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    learned = F.array_join(F.transform(F.filter("turns", lambda t: t["role"] == LEARNED_ROLE), lambda t: t["text"]), "")
-    return read.select("conv_id", "turns", "formatted", learned.alias("learned")).select(
+    return read.withColumn("learned", learned_text(F.col("formatted"), F.col("learned"))).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(everything, 256).alias("turns_sha256"),

@@ -1,5 +1,7 @@
 """Vector searches, url rules and chat formatting on small made-up rows."""
 
+import hashlib
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -109,3 +111,22 @@ def test_chats_read_back_exactly(spark):
     one = text.where("conv_id = 1").first()["formatted"]
     assert one.count(chat.START) == 2 and "[INST]" not in one and "</s>" not in one
     assert chat.chat_digests(table.limit(0)).count() == 0
+    sha = lambda x: hashlib.sha256(x.encode()).hexdigest()
+    digests = {r["conv_id"]: r for r in chat.chat_digests(table).collect()}
+    for r in text.collect():
+        own = sorted((t for t in turns if t[0] == r["conv_id"]), key=lambda t: t[1])
+        learned = [t[3] or "" for t in own if t[2] == "assistant"]
+        marked = [r["formatted"][m["start"] : m["start"] + m["length"]] for m in r["learned"]]
+        assert len(marked) == len(learned) and not any(m in "".join(marked) for m in (chat.START, chat.TEXT, chat.NEXT, chat.END))
+        got = digests[r["conv_id"]]
+        assert got["turns_sha256"] == sha("".join(f"{t[2] or ''}\n{t[3] or ''}\n" for t in own)) and got["n_turns"] == len(own)
+        assert (got["loss_chars"], got["loss_sha256"]) == (len("".join(learned)), sha("".join(learned)))
+        assert got["formatted_chars"] == len(r["formatted"])
+
+
+def test_loss_mask_has_exact_places(spark):
+    # Made-up turns.
+    turns = spark.createDataFrame([(1, 0, "user", "é?"), (1, 1, "assistant", "Öl"), (1, 2, "assistant", "a[b")], "conv_id long, turn long, role string, text string")
+    got = chat.format_conversations(turns).first()
+    assert got["formatted"] == "<|start|>user<|text|>é?<|end|><|start|>assistant<|text|>Öl<|next|>a[b<|end|>"
+    assert [tuple(m) for m in got["learned"]] == [(56, 2), (66, 3)]
