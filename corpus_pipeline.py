@@ -3,7 +3,11 @@
 Toxic documents go, one document of every near-duplicate group stays, secrets are
 masked, sources are mixed to their target weights, and what is left is packed. Every
 stage is written to shared storage and read again, so a lost executor costs one stage
-at most."""
+at most.
+
+Documents with a null or empty text pass the first three stages and add nothing to the mix.
+Rows that share doc_id and text count once. Extra columns stay up to the packing, which
+returns its own; an empty table gives no sequences."""
 
 from __future__ import annotations
 
@@ -28,6 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     masked = without_secrets(docs, fitted(docs))
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

@@ -1,14 +1,17 @@
 """Finds secrets in texts: by fixed patterns, and by a linear-chain conditional random field.
 
 The field tags every word as the beginning of a secret, its inside, or outside. A word's
-scores come from its own shape, length and wording, from those of its neighbours, and from
-how much of the document looks like code. It is fitted on a bounded sample of documents,
-a part of it drawn from those with secrets, whose tags the patterns give, and so also finds secrets in places that look alike but
-break a pattern. Texts are decoded by Viterbi in blocks of words, all blocks at once."""
+scores come from its own make, shape, length and wording, from those of its neighbours, and
+from how much of the document looks like code. It is fitted on a bounded sample of documents,
+part of it drawn from those with secrets. The patterns tag their own matches there. Secrets
+that no pattern fits are made up and put between words of the sample, and so are harmless
+lookalikes, so the field also finds passwords in running text, keys with unusual characters
+and the like. The best tags of a whole text are found by Viterbi."""
 
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import zlib
 from collections.abc import Iterator
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.llm.blocks import KEPT_WORDS, Numbers, text_slices
-from shopsignal.llm.samples import sampled_rows
+from shopsignal.llm.samples import fitted_in_task, sample
 
 #: Kind, pattern and the least length of the match (or of its last group).
 PATTERNS = (
@@ -42,9 +45,10 @@ TAGGED = "tagged"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Characters that close a secret when they follow a pattern match.
 AROUND = frozenset("\"'`()[]{}<>,;.: \t\n\v\f\r")
-BLOCK_WORDS = 64
+#: Words of a training example.
+BLOCK_WORDS = 32
 OUTSIDE, BEGIN, INSIDE = range(3)
-BUCKETS = 1 << 12
+BUCKETS = 1 << 15
 CODE_LEVELS = 4
 SAMPLE_DOCUMENTS = 4000
 FORBIDDEN = -1e4
@@ -54,6 +58,25 @@ SHAPES = bytes.maketrans(
 )
 #: Shapes of ordinary words, runs of one class written once.
 PLAIN = {b"a", b"Aa", b"A", b"a.", b"a,", b"Aa.", b"Aa,"}
+MARKS = b"\"'`:;=,.!?()[]<>#&*"
+#: Made-up examples: what a text may call a secret, what may stand between, and characters
+#: of random secrets; secrets that people choose, and lookalikes, in which 0 stands for any digit, a for any letter.
+CALLED = ("password", "Password:", "passwd", "pwd", "passphrase", "secret", "token", "api key", "access key", "credentials")
+BETWEEN = ("is", "->", "=>", "was", "for admin is", "=", ":", "")
+ALPHABETS = (
+    "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789",
+    "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789$!%+/_-",
+    "ABCDEFGHJKLMNPQRSTUVWXYZ23456789",
+    "0123456789ABCDEF",
+    "0123456789abcdef",
+)
+CHOSEN = ("Aaaaaa0Aaaaaa0aaa", "Aa0aa0aaa!0", "aaaa0AAA00aa", "aA00aa00Aaa", "Aaaaa_00_Aaaa!", "0aaAAaa0Aa", "aaa-0a0a-A0A0-aa", "aA0aaaaAaA0.aaAaAaA0AaA0", "AaaaaAaaaa0000!")
+LOOKALIKES = (
+    "0000-00-00", "00:00:00", "v0.00.0", "aaaa.00@aaaaa0.example.com", "https://aaaa.example.org/aaa/0000/aaaaa-aaa", "+00 000 0000000",
+    "000-0-00-000000-0", "0000000000000000", "00,000.00", "AAAAA00", "aaaaaa_0000.pdf", "10.0.00.000", "aaaaaaaaaaaaaaaaaaaa", "Aaaaa0",
+    "AA-0000-000000", "aaaaa-aaaaaa-aaaaa", "00000aa", "#0000", "Aaaa00Aaaaaaa", "AaaaAaaaaaAaaaaaa", "0A000AA00000000000", "AaaaaaAaaa0",
+)
+MADE_UP = 2000
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -74,6 +97,13 @@ def has_match(text: Column) -> Column:
     return text.rlike(UNNAMED) | (named & text.rlike(NAMED))
 
 
+def make_up(shapes: list[bytes]) -> np.ndarray:
+    """What words are made of: eight times the runs of one class (9 at most), plus 4 for
+    digits, 2 for capitals and 1 for other letters. Marks around a word don't count."""
+    bare = [s.strip(MARKS) for s in shapes]
+    return np.array([8 * min(len(s), 9) + 4 * (b"0" in s) + 2 * (b"A" in s) + (b"a" in s) for s in bare], np.int64)
+
+
 class WordTraits:
     """Feature buckets, code-likeness and pattern hints of the words seen lately."""
 
@@ -83,7 +113,8 @@ class WordTraits:
 
     def _empty(self) -> None:
         self.numbers = Numbers()
-        self.features, self.code, self.hints = np.zeros((0, 3), np.int64), np.zeros(0), np.zeros(0, np.uint8)
+        self.features, self.code, self.hints = np.zeros((0, 4), np.int64), np.zeros(0), np.zeros(0, np.uint8)
+        self.random = np.zeros(0, bool)
         self.scores = np.zeros((0, 3, 3))
 
     def of(self, words: list[bytes]) -> np.ndarray:
@@ -97,9 +128,14 @@ class WordTraits:
             size = np.fromiter(map(len, fresh), np.int64, len(fresh))
             classes = np.frombuffer(run.translate(SHAPES), np.uint8)
             shape = classes[np.append(True, classes[1:] != classes[:-1])].tobytes().split(b"\n")[:-1]
-            marks = [map(zlib.crc32, shape), map(zlib.crc32, run.lower().split(b"\n")[:-1])]
-            found = [np.fromiter(m, np.int64, len(fresh)) for m in marks] + [np.minimum(size, 48) * 7919]
+            wording = (w.strip(MARKS) for w in run.lower().split(b"\n")[:-1])
+            marks = [map(zlib.crc32, shape), map(zlib.crc32, wording)]
+            make = make_up(shape)
+            found = [np.fromiter(m, np.int64, len(fresh)) for m in marks]
+            found += [np.minimum(size, 48) * 7919, make * 104729 + np.searchsorted([6, 8, 12, 20, 32], size, side="right") * 1299709]
             features = np.stack(found, axis=1) % BUCKETS
+            named = np.fromiter((b"@" in s or b"//" in s for s in shape), bool, len(fresh))
+            self.random = np.concatenate([self.random, (size >= 8) & (make % 8 >= 5) & (make >= 8 * 4) & ~named])
             self.features = np.concatenate([self.features, features])
             if self.field:
                 self.scores = np.concatenate([self.scores, self.field.word_scores(features)])
@@ -119,9 +155,9 @@ class Field:
         # Feature weights of the word itself, the one before and the one after.
         self.word = np.zeros((3, BUCKETS, 3))
         self.code = np.zeros((CODE_LEVELS, 3))
+        # A text begins as if behind an outside word.
         self.step = np.zeros((3, 3))
         self.step[OUTSIDE, INSIDE] = FORBIDDEN
-        self.first = np.array([0, 0, FORBIDDEN])
 
     def weights(self) -> list[np.ndarray]:
         return [self.word, self.code, self.step]
@@ -154,18 +190,40 @@ def laid_out(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def viterbi(field: Field, scores: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The best tags of all blocks; `scores` is (blocks, BLOCK_WORDS, 3)."""
-    best = scores[:, 0] + field.first
-    back = np.zeros((len(scores), BLOCK_WORDS, 3), np.int8)
-    for t in range(1, int(sizes.max())):
-        ways = best[:, :, None] + field.step
-        back[:, t] = ways.argmax(axis=1)
-        best = np.where((t < sizes)[:, None], ways.max(axis=1) + scores[:, t], best)
-    tags = np.zeros((len(scores), BLOCK_WORDS), np.int8)
-    tag, rows = best.argmax(axis=1), np.arange(len(scores))
-    for t in range(int(sizes.max()) - 1, -1, -1):
-        tags[:, t] = np.where(t < sizes, tag, OUTSIDE)
-        tag = np.where(t < sizes, back[rows, t, tag], tag)
+    """The best tags of runs of words, given one after the other with `sizes` words each.
+    An outside word comes before each run. All runs take their next word at once."""
+    order = np.argsort(-sizes, kind="stable")
+    starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
+    running = np.searchsorted(-sizes, -np.arange(int(sizes.max(initial=0))), side="left")
+    back, tags = np.zeros(scores.shape, np.int8), np.zeros(len(scores), np.int8)
+    best = np.tile(np.where(np.arange(3) == OUTSIDE, 0, 2 * FORBIDDEN), (len(sizes), 1)).astype(float)
+    for t, n in enumerate(running.tolist()):
+        ways = best[:n, :, None] + field.step
+        back[starts[:n] + t] = ways.argmax(axis=1)
+        best[:n] = ways.max(axis=1) + scores[starts[:n] + t]
+    tag = best.argmax(axis=1)
+    for t, n in reversed(list(enumerate(running.tolist()))):
+        at = starts[:n] + t
+        tags[at] = tag[:n]
+        tag[:n] = back[at, tag[:n]]
+    return tags
+
+
+def best_tags(field: Field, scores: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The best tags of whole texts; `text` says which one each word is from.
+
+    A word is outside in the best way through its text if that gains more than any change of
+    the steps around it and of the next word's tag can cost. Most words are, so only the runs
+    between them are searched."""
+    steps = field.step[field.step > FORBIDDEN / 2]
+    most = 3 * np.ptp(steps) + max(0.0, (scores[:, INSIDE] - scores[:, BEGIN]).max(initial=0))
+    open_ = scores[:, OUTSIDE] - scores[:, BEGIN:].max(axis=1) <= most
+    # An outside word that may follow a run belongs to it, as its tag is a step further.
+    first = np.append(True, text[1:] != text[:-1])
+    search = open_ | np.append(False, open_[:-1] & ~first[1:])
+    begins = search & (first | ~np.append(False, search[:-1]))
+    tags = np.zeros(len(scores), np.int8)
+    tags[search] = viterbi(field, scores[search], np.bincount(np.cumsum(begins)[search] - 1))
     return tags
 
 
@@ -177,7 +235,7 @@ def marginals(field: Field, scores: np.ndarray, sizes: np.ndarray) -> tuple[np.n
         return np.log(np.exp(x - top).sum(axis=axis)) + top.squeeze(axis)
 
     forward, backward = np.zeros_like(scores), np.zeros_like(scores)
-    forward[:, 0] = scores[:, 0] + field.first
+    forward[:, 0] = scores[:, 0] + field.step[OUTSIDE]
     for t in range(1, BLOCK_WORDS):
         forward[:, t] = added(forward[:, t - 1, :, None] + field.step, 1) + scores[:, t]
     for t in range(BLOCK_WORDS - 2, -1, -1):
@@ -187,7 +245,9 @@ def marginals(field: Field, scores: np.ndarray, sizes: np.ndarray) -> tuple[np.n
     inside = np.arange(BLOCK_WORDS) < sizes[:, None]
     tags = np.exp(forward + backward - total[:, None, None]) * inside[:, :, None]
     steps = forward[:, :-1, :, None] + field.step + (scores + backward)[:, 1:, None, :] - total[:, None, None, None]
-    return tags, (np.exp(np.minimum(steps, 0)) * inside[:, 1:, None, None]).sum(axis=(0, 1))
+    expected = (np.exp(np.minimum(steps, 0)) * inside[:, 1:, None, None]).sum(axis=(0, 1))
+    expected[OUTSIDE] += tags[:, 0].sum(axis=0)
+    return tags, expected
 
 
 def gold_tags(text: str) -> np.ndarray:
@@ -201,8 +261,38 @@ def gold_tags(text: str) -> np.ndarray:
     return np.array(tags, np.int64)
 
 
-def fit_field(texts: list[str], rounds: int = 50, rate: float = 0.3, decay: float = 1e-3) -> Field:
-    """Fits the field by gradient steps on blocks with secrets and some without."""
+def made_up(split: list[list[bytes]], count: int = MADE_UP) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
+    """(words, tags, hidden): stretches of the sample's texts with a secret or a lookalike
+    put in. In half of them the wording of what was put in is hidden, so that a field learns
+    from its make as well."""
+    r = random.Random(11)
+    any_of = {"0": "0123456789", "a": "abcdefghijklmnopqrstuvwxyz", "A": "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
+    filled = lambda form: "".join(r.choice(any_of.get(c, c)) for c in form)
+    texts = [words for words in split if words] or [[b"-"]]
+    for _ in range(count):
+        own = r.choice(texts)
+        at = r.randrange(len(own))
+        words = own[at : at + r.randint(2, 16)]
+        place, secret = r.randint(0, len(words)), r.random() < 0.5
+        called = f"{r.choice(CALLED)} {r.choice(BETWEEN)} "
+        if secret:
+            value = filled(r.choice(CHOSEN)) if r.random() < 0.5 else "".join(r.choices(r.choice(ALPHABETS), k=r.randint(10, 40)))
+            added = (called if r.random() < 0.7 else "") + value + r.choice(["", "", ",", "."])
+        else:
+            # What is called a secret may be none: "the password is wrong".
+            added = filled(r.choice(LOOKALIKES)) if r.random() < 0.7 else called
+        put = added.encode().split()
+        tags = np.zeros(len(words) + len(put), np.int64)
+        tags[place : place + len(put)] = [BEGIN] + [INSIDE] * (len(put) - 1) if secret else OUTSIDE
+        hidden = np.zeros(len(tags), bool)
+        hidden[place : place + len(put)] = r.random() < 0.5
+        yield words[:place] + put + words[place:], tags, hidden
+
+
+def fit_field(texts: list[str], rounds: int = 50, rate: float = 0.5, decay: float = 1e-3) -> Field:
+    """Fits the field by gradient steps on blocks with secrets, some without, and made-up ones.
+
+    Blocks with a word that looks random but fits no pattern are left out: it may be a secret."""
     field, traits = Field(), WordTraits()
     rows, with_secrets = [], 0
     split = [text.encode().split() for text in texts]
@@ -212,14 +302,20 @@ def fit_field(texts: list[str], rounds: int = 50, rate: float = 0.3, decay: floa
         start += len(words)
         hit = np.unique(np.flatnonzero(tags) // BLOCK_WORDS).tolist()
         with_secrets += len(hit)
+        unclear = set((np.flatnonzero(traits.random[code] & (tags == OUTSIDE)) // BLOCK_WORDS).tolist())
         # Ten blocks without secrets for each with one keep the sample small.
-        plain = range(0, -(-len(words) // BLOCK_WORDS), 7) if len(rows) < 11 * with_secrets + 100 else ()
-        for b in {*hit, *plain}:
+        plain = range(0, -(-len(words) // BLOCK_WORDS), 7) if len(rows) < 11 * with_secrets + 400 else ()
+        for b in {*hit, *plain} - unclear:
             part = slice(b * BLOCK_WORDS, (b + 1) * BLOCK_WORDS)
             rows.append((traits.features[code[part]], tags[part], traits.code[code].mean()))
-    if not any(tags.any() for _, tags, _ in rows):
-        field.word[0, :, BEGIN] = FORBIDDEN  # nothing to learn from: tag nothing
-        return field
+    examples = list(made_up(split))
+    every, start = traits.of([w for words, _, _ in examples for w in words]), 0
+    for words, tags, hidden in examples:
+        code = every[start : start + len(words)]
+        start += len(words)
+        features = traits.features[code]
+        features[hidden, 1] = 0
+        rows.append((features, tags, traits.code[code].mean()))
     sizes = np.array([len(tags) for _, tags, _ in rows])
     features, gold = np.concatenate([f for f, _, _ in rows]), np.concatenate([t for _, t, _ in rows])
     level = np.repeat(code_level(np.array([c for _, _, c in rows])), sizes)
@@ -228,6 +324,7 @@ def fit_field(texts: list[str], rounds: int = 50, rate: float = 0.3, decay: floa
     wanted = np.eye(3)[gold]
     stepped = np.zeros((3, 3))
     np.add.at(stepped, (gold[:-1][inner[1][:-1]], gold[1:][inner[1][:-1]]), 1)
+    np.add.at(stepped[OUTSIDE], gold[place == 0], 1)
     squares = [np.full(w.shape, 1e-6) for w in field.weights()]
     for _ in range(rounds):
         scores = np.zeros((len(sizes), BLOCK_WORDS, 3))
@@ -239,7 +336,7 @@ def fit_field(texts: list[str], rounds: int = 50, rate: float = 0.3, decay: floa
         gradients = [np.zeros_like(field.word), np.zeros_like(field.code), stepped - steps]
         for i, part in enumerate((off, before, after)):
             for tag in range(3):
-                summed = np.bincount(features.ravel(), np.repeat(part[:, tag], 3), BUCKETS)
+                summed = np.bincount(features.ravel(), np.repeat(part[:, tag], features.shape[1]), BUCKETS)
                 gradients[0][i, :, tag] = summed
         np.add.at(gradients[1], level, off)
         for weight, gradient, square in zip(field.weights(), gradients, squares):
@@ -250,15 +347,20 @@ def fit_field(texts: list[str], rounds: int = 50, rate: float = 0.3, decay: floa
     return field
 
 
-def tagged_spans(text: str, tags: np.ndarray) -> list[tuple[int, int, int]]:
+def tagged_spans(text: str, tags: np.ndarray, likely: np.ndarray) -> list[tuple[int, int, int]]:
+    """The spans of tagged words, each up to its last word that is `likely` to be a secret;
+    without one, as in talk about passwords, it is none."""
     spans: list[tuple[int, int, int]] = []
-    open_ = False
-    for m, tag in zip(WORD.finditer(text), tags.tolist()):
-        if tag == INSIDE and spans and open_:
-            spans[-1] = (spans[-1][0], len(PATTERNS), m.end())
-        elif tag != OUTSIDE:
-            spans.append((m.start(), len(PATTERNS), m.end()))
-        open_ = tag != OUTSIDE
+    start = None
+    for m, tag, own in zip(WORD.finditer(text), tags.tolist(), likely.tolist()):
+        if tag == BEGIN or (tag == INSIDE and start is None):
+            start = m.start()
+        elif tag == OUTSIDE:
+            start = None
+        if own and start is not None:
+            if spans and spans[-1][0] == start:
+                spans.pop()
+            spans.append((start, len(PATTERNS), m.end()))
     return spans
 
 
@@ -291,18 +393,17 @@ def all_spans(traits: WordTraits, texts: list[bytes]) -> list[list[tuple[int, in
     share = np.bincount(text, traits.code[code], len(texts)) / np.maximum(lengths, 1)
     edge = np.diff(text, prepend=-1, append=-1) != 0
     scores = field.scores(traits.scores[code], code_level(share)[text], (~edge[:-1], ~edge[1:]))
-    block, place, sizes = laid_out(lengths)
-    grid = np.zeros((len(sizes), BLOCK_WORDS, 3))
-    grid[block, place] = scores
-    tags = viterbi(field, grid, sizes)[block, place]
+    tags = best_tags(field, scores, text)
     ends = np.cumsum(lengths)
     for i in np.unique(text[(traits.hints[code] > 0) | (tags != OUTSIDE)]).tolist():
         plain = texts[i].decode()
         base = pattern_spans(plain)
         own = tags[ends[i] - lengths[i] : ends[i]]
+        likely = traits.random[code[ends[i] - lengths[i] : ends[i]]]
         if base:
-            own = np.where(own == OUTSIDE, gold_tags(plain), own)
-        out[i] = sorted(base + [s for s in tagged_spans(plain, own) if reaches_beyond(plain, s, base)])
+            gold = gold_tags(plain)
+            own, likely = np.where(gold == OUTSIDE, own, gold), likely | (gold != OUTSIDE)
+        out[i] = sorted(base + [s for s in tagged_spans(plain, own, likely) if reaches_beyond(plain, s, base)])
     return out
 
 
@@ -312,11 +413,15 @@ def joined(spans: list[tuple[int, int, int]]) -> str:
 
 
 def fitted(docs: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> Field:
-    """A field fitted on at most `rows` documents, up to an eighth of them drawn from
-    those with a pattern match, so that it also learns from secrets that are rare."""
-    matching = sampled_rows(docs, rows // 8, among=has_match(F.col("text")))
-    others = [r for r in sampled_rows(docs, rows - rows // 8) if not pattern_spans(r["text"] or "")]
-    return fit_field([r["text"] for r in matching + others if r["text"]])
+    """A field fitted, in one task, on at most `rows` documents, up to an eighth of them drawn
+    from those with a pattern match, so that it also learns from secrets that are rare."""
+    matching = sample(docs, rows // 8, among=has_match(F.col("text"))).withColumn("drawn", F.lit(True))
+    others = sample(docs, rows - rows // 8).withColumn("drawn", F.lit(False))
+
+    def fit(found: list[dict]) -> Field:
+        return fit_field([r["text"] for r in found if r["text"] and (r["drawn"] or not pattern_spans(r["text"]))])
+
+    return fitted_in_task(matching.unionByName(others), fit)
 
 
 def find_secrets(docs: DataFrame, field: Field) -> DataFrame:

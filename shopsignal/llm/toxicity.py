@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.llm.blocks import KEPT_WORDS, Numbers, ranges, text_slices
+from shopsignal.llm.samples import bounded, fitted_in_task
 
 WINDOW, STRIDE = 32, 24
 SIZE, HIDDEN = 8, 8
@@ -244,16 +245,20 @@ def held_out(doc_id: Column) -> Column:
 
 
 def trained(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Network | None:
-    """A network trained on at most `per_class` documents of either label.
+    """A network trained, in one task, on at most `per_class` documents of either label.
 
-    The documents are the first ones by a hash of their id; held-out ones are left out."""
+    The documents are the first ones by a hash of their id, as far as `bounded`
+    lets their bytes go; held-out ones are left out."""
     known = labels.where("doc_id is not null and toxic in (0, 1)").where(~held_out(F.col("doc_id")))
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
     order = F.xxhash64(F.lit("toxicity"), "doc_id")
-    chosen = [known.where(F.col("_toxic") == y).orderBy(order, "doc_id").limit(per_class) for y in (0, 1)]
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").limit(2 * per_class).collect()
-    rows.sort(key=lambda x: (x["doc_id"], x["text"] or ""))
-    return train([(x["text"] or "").encode() for x in rows], np.array([x["_toxic"] for x in rows]))
+    first = [known.where(F.col("_toxic") == y).orderBy(order, "doc_id").limit(per_class) for y in (0, 1)]
+    chosen = docs.select("doc_id", "text").join(F.broadcast(first[0].unionByName(first[1])), "doc_id")
+
+    def fit(found: list[dict]) -> Network | None:
+        return train([(r["text"] or "").encode() for r in found], np.array([r["_toxic"] for r in found]))
+
+    return fitted_in_task(bounded(chosen, 2 * per_class), fit)
 
 
 def score_toxicity(docs: DataFrame, net: Network | None) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shopsignal.llm import mixing, near_duplicates, packing, secret_spans, token_counts, toxicity
-from shopsignal.llm.samples import sampled_rows
+from shopsignal.llm.samples import bounded, sample
 
 # Made up for the tests: nulls, blanks, repeated rows, special strings and a long text.
 ODD = [
@@ -42,6 +42,18 @@ def test_token_counts_match_the_library(documents, tokenizer):
     assert token_counts.count_tokens(documents([])).count() == 0
 
 
+def test_any_white_space_is_counted_as_the_library_does(documents, tokenizer):
+    r = random.Random(8)
+    texts = ["a\tb\tc\n\n\nd"] + ["".join(r.choice("ab1 \n\t\r\x1c\u2003.'") for _ in range(r.randint(1, 14))) for _ in range(5000)]
+    want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    docs = documents([(i, t, "a") for i, t in enumerate(texts)])
+    assert {g["doc_id"]: g["n_tokens"] for g in token_counts.count_tokens(docs).collect()} == {i: len(w) for i, w in enumerate(want)}
+    packed: dict[int, list[int]] = {}
+    for p in sorted(packing.pack(docs).collect(), key=lambda p: p["start"]):
+        packed.setdefault(p["doc_id"], []).extend(p["ids"])
+    assert packed == {i: w + [0] for i, w in enumerate(want)}
+
+
 def test_packing_keeps_every_token_once(documents, tokenizer):
     rows = [r for r in ODD if r[0] is not None][:-1]
     pieces = packing.pack(documents(rows).coalesce(1)).collect()
@@ -157,8 +169,65 @@ def test_rare_secrets_are_learned(documents):
     found = {r["doc_id"] for r in docs.where(secret_spans.has_match(docs["text"])).collect()}
     assert found == {i for i, t in enumerate(secrets + near) if secret_spans.pattern_spans(t or "")} == set(range(4))
     docs = documents([(0, "login password=abcdefgh12 then", "a")] + [(i, f"plain words {i}", "a") for i in range(1, 401)])
-    assert 0 not in {r["doc_id"] for r in sampled_rows(docs, 40)}, "a plain sample misses it"
-    assert secret_spans.fitted(docs, 40).word[0, :, secret_spans.BEGIN].max() > 0
+    assert 0 not in {r["doc_id"] for r in sample(docs, 40).collect()}, "a plain sample misses it"
+    assert sample(docs, 1, among=secret_spans.has_match(docs["text"])).first()["doc_id"] == 0
+
+
+def test_samples_are_bounded_in_rows_and_bytes(documents):
+    docs = documents([(i, "x" * (i % 7), "a") for i in range(100)] + [(200, "y" * 5000, "a"), (201, None, "a"), (None, "z", "a")])
+    drawn = sample(docs, 30).collect()
+    assert len(drawn) == 30 and drawn == sample(docs.repartition(5), 30).collect()
+    some = bounded(docs, 1000, 6400 // 64 * 3)
+    assert 0 < some.selectExpr("sum(length(text))").first()[0] <= 300 and some.where("doc_id = 200").count() == 0
+
+
+@pytest.fixture(scope="module")
+def secret_field():
+    r = random.Random(4)
+    text = lambda: " ".join(r.choice(["the", "word", "goes", "on,", "with", "more", "lines.", "And", "so", "forth"]) for _ in range(60))
+    return secret_spans.fit_field([text() for _ in range(200)])
+
+
+# Made-up credentials that just miss every pattern, and harmless lookalikes.
+NEAR_MISSES = [
+    "so the password is Hunter2Hunter2xyz and then more",
+    "with pwd -> kX93jd02Lqp goes on",
+    "the credentials for admin is Zk29$kd8!mQ2x1 and so forth",
+    "with token => Qm3kd8Xz71LpR2 for more",
+    "the word 9233A8ECF7C5B09FE5949719B6B82BC439E9329B goes on",
+]
+HARMLESS = [
+    "the password is wrong and so the token goes on",
+    "more at https://www.example.org/en/2023/some-long-name and so forth",
+    "with words.92@mail6.example.com on 2023-11-04 and 12,345.00 more",
+    "the number 4761598977407687 goes on with report_2023.pdf",
+]
+
+
+def test_field_finds_secrets_that_no_pattern_fits(secret_field):
+    traits = secret_spans.WordTraits(secret_field)
+    found = secret_spans.all_spans(traits, [t.encode() for t in NEAR_MISSES + HARMLESS])
+    hits = [any(t[a:b].strip() and t[a:b].split()[-1] in t and any(c.isdigit() for c in t[a:b]) for a, _, b in own) for t, own in zip(NEAR_MISSES, found)]
+    assert sum(hits) >= 4 and not any(found[len(NEAR_MISSES) :])
+    assert not any(secret_spans.pattern_spans(t) for t in NEAR_MISSES)
+    untrained = secret_spans.WordTraits(secret_spans.Field())
+    assert not any(secret_spans.all_spans(untrained, [t.encode() for t in NEAR_MISSES]))
+
+
+def test_best_tags_are_the_best_of_all():
+    r = np.random.default_rng(3)
+    field = secret_spans.Field()
+    field.step += r.normal(size=(3, 3))
+    lengths = r.integers(1, 7, 60)
+    text = np.repeat(np.arange(60), lengths)
+    scores = r.normal(size=(len(text), 3)) * 2
+    scores[r.random(len(text)) < 0.4, 0] += 30
+    tags = secret_spans.best_tags(field, scores, text)
+    total = lambda own, way: sum(own[i, t] + field.step[way[i - 1] if i else 0, t] for i, t in enumerate(way))
+    for i in range(60):
+        own = scores[text == i]
+        best = max(itertools.product(range(3), repeat=len(own)), key=lambda way: total(own, way))
+        assert total(own, tags[text == i].tolist()) == pytest.approx(total(own, best))
 
 
 def test_mix_reaches_targets(documents):
