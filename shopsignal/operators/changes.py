@@ -9,7 +9,7 @@ replayed after a restart.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Smallest INT, standing in for a NULL flag when ranking updates.
@@ -52,3 +52,21 @@ def apply_decisions(lines: DataFrame, decisions: DataFrame) -> DataFrame:
     j = lines.join(d, lines["ID_RigheOrdini"] == d["_id"], "left")
     j = j.where(F.col("decision").isNull() | (F.col("decision.is_delete") == 0))
     return j.withColumn("FlagReso", F.coalesce(F.col("decision.flag"), F.col("FlagReso")).cast("int")).select(*cols)
+
+
+def line_versions(changes: DataFrame) -> DataFrame:
+    """(ID_RigheOrdini, valid_from, valid_to, FlagReso, is_deleted): one row for every
+    longest period in which neither a line's flag nor its deletion changes.
+
+    Of changes with one effect time the deciding one counts. `valid_to` is excluded and NULL
+    for the last period; a deleted line has no flag."""
+    moments = changes.groupBy("ID_RigheOrdini", "DataAggiornamento").agg(F.max(change_rank()).alias("decision"))
+    deleted = F.col("decision.is_delete") == 1
+    states = moments.select(
+        "ID_RigheOrdini",
+        F.col("DataAggiornamento").alias("valid_from"),
+        F.struct(F.when(~deleted, F.col("decision.flag")).alias("FlagReso"), deleted.alias("is_deleted")).alias("state"),
+    )
+    by_time = Window.partitionBy("ID_RigheOrdini").orderBy("valid_from")
+    changed = states.withColumn("before", F.lag("state").over(by_time)).where(~F.col("state").eqNullSafe(F.col("before")))
+    return changed.select("ID_RigheOrdini", "valid_from", F.lead("valid_from").over(by_time).alias("valid_to"), "state.*")

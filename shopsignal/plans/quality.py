@@ -154,6 +154,11 @@ def order_rows_upsert(spark: SparkSession, root: str, table: str | None = None)
     return lines
 
 
+def order_row_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every order line's return flag and deletion over time, to report any past day."""
+    return C.line_versions(Tables(spark, root).order_row_changes)
+
+
 def return_rate_current_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly return rate after late return updates, next to the extract's rate."""
     t = Tables(spark, root)
