@@ -100,8 +100,11 @@ def has_match(text: Column) -> Column:
 def make_up(shapes: list[bytes]) -> np.ndarray:
     """What words are made of: eight times the runs of one class (9 at most), plus 4 for
     digits, 2 for capitals and 1 for other letters. Marks around a word don't count."""
-    bare = [s.strip(MARKS) for s in shapes]
-    return np.array([8 * min(len(s), 9) + 4 * (b"0" in s) + 2 * (b"A" in s) + (b"a" in s) for s in bare], np.int64)
+    made = {}
+    for shape in set(shapes):
+        s = shape.strip(MARKS)
+        made[shape] = 8 * min(len(s), 9) + 4 * (b"0" in s) + 2 * (b"A" in s) + (b"a" in s)
+    return np.fromiter(map(made.__getitem__, shapes), np.int64, len(shapes))
 
 
 class WordTraits:
@@ -212,11 +215,12 @@ def viterbi(field: Field, scores: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def best_tags(field: Field, scores: np.ndarray, text: np.ndarray) -> np.ndarray:
     """The best tags of whole texts; `text` says which one each word is from.
 
-    A word is outside in the best way through its text if that gains more than any change of
-    the steps around it and of the next word's tag can cost. Most words are, so only the runs
-    between them are searched."""
+    A word is outside in the best way through its text if that gains more than it can cost to
+    change three steps, and the next word from inside to beginning. Most words are, so only the
+    runs between them are searched."""
     steps = field.step[field.step > FORBIDDEN / 2]
-    most = 3 * np.ptp(steps) + max(0.0, (scores[:, INSIDE] - scores[:, BEGIN]).max(initial=0))
+    next_word = np.append(np.maximum(scores[:, INSIDE] - scores[:, BEGIN], 0)[1:], 0)
+    most = 3 * np.ptp(steps) + next_word
     open_ = scores[:, OUTSIDE] - scores[:, BEGIN:].max(axis=1) <= most
     # An outside word that may follow a run belongs to it, as its tag is a step further.
     first = np.append(True, text[1:] != text[:-1])
