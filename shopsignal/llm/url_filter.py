@@ -27,6 +27,9 @@ STEPS = 12
 #: Blocked above this surplus of distrust. A host that rules block as a whole has 1 - DAMPING, the most
 #: there is, so a host without trust is blocked when about three in five of its links go to such hosts.
 SURPLUS = 0.5 * (1 - DAMPING)
+#: Hosts with at least one in this many pages have their scores sent to every task, so
+#: this is also the most hosts that are sent.
+HOT_SHARE = 1000
 LINK = r"""(?i)<a\s[^>]*?\bhref\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
 
 
@@ -109,6 +112,22 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, step
     return state.groupBy("host").agg(score("trust"), score("distrust"))
 
 
+def with_host_scores(pages: DataFrame, scores: DataFrame) -> DataFrame:
+    """`pages` with their host's trust and distrust, null for hosts without scores.
+
+    Pages of the largest hosts get them from a broadcast of at most HOT_SHARE rows and are
+    dealt over all tasks of the join that serves the others."""
+    sizes = pages.where("host != ''").groupBy("host").agg(F.count(F.lit(1)).alias("n"))
+    hot = sizes.where(F.col("n") >= sizes.agg(F.sum("n") / HOT_SHARE).scalar()).join(scores, "host", "left")
+    hot = materialize(hot.select("host", F.struct("trust", "distrust").alias("_hot")))
+    # Part 0 has the scores; hot pages look in the other parts and find none.
+    part = F.when(F.col("_hot").isNull() & (F.col("host") != ""), 0).otherwise(1 + F.pmod(F.xxhash64("page_id", "path"), F.lit(HOT_SHARE)))
+    dealt = pages.join(F.broadcast(hot), "host", "left").withColumn("_part", part.cast("int"))
+    found = dealt.join(scores.withColumn("_part", F.lit(0)), ["host", "_part"], "left")
+    either = {c: F.coalesce(F.col(f"_hot.{c}"), F.col(c)) for c in ("trust", "distrust")}
+    return found.withColumns(either).drop("_hot", "_part")
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES) -> DataFrame:
     """page_id, host, path, rule, verdict, trust and distrust, one row per input row.
 
@@ -121,7 +140,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
     share = lambda verdict: F.avg(F.when(F.col("_ruled") == verdict, 1.0).otherwise(0.0))
     seeds = judged.where("host != ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
     scores = propagate(materialize(host_links(pages.select("url", "html"))), seeds)
-    both = judged.join(scores, "host", "left").na.fill(0.0, ["trust", "distrust"])
+    both = with_host_scores(judged, scores).na.fill(0.0, ["trust", "distrust"])
     own = F.when(F.col("distrust") - F.col("trust") > SURPLUS, F.lit("block")).otherwise(F.lit("allow"))
     return both.select("page_id", "host", "path", "rule", F.coalesce("_ruled", own).alias("verdict"), "trust", "distrust")
 

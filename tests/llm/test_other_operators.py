@@ -90,6 +90,17 @@ def test_distrust_reaches_every_host_that_links_to_a_blocked_one(spark):
     assert max(r["distrust"] for r in got.values()) <= 1 - url_filter.DAMPING + 1e-9
 
 
+def test_pages_of_large_hosts_get_the_same_scores(spark):
+    # Hosts 0 and 1 hold most pages, host 2 has no scores and 2,000 hosts have a page each.
+    hosts = ["h0"] * 3000 + ["h1"] * 1500 + ["h2"] * 500 + [""] * 50 + [f"s{i}" for i in range(2000)]
+    pages = spark.createDataFrame([(i, h, "/") for i, h in enumerate(hosts)], "page_id long, host string, path string")
+    scores = {"h0": (0.1, 0.2), "h1": (0.3, 0.0)} | {f"s{i}": (i / 9e3, 0.5) for i in range(0, 2000, 2)}
+    table = spark.createDataFrame([(h, *s) for h, s in scores.items()], "host string, trust double, distrust double")
+    got = url_filter.with_host_scores(pages, table).collect()
+    assert sorted(r["page_id"] for r in got) == list(range(len(hosts)))
+    assert all((r["trust"], r["distrust"]) == scores.get(r["host"], (None, None)) for r in got)
+
+
 def test_chats_read_back_exactly(spark):
     # Made-up turns that hold control strings, escapes and nulls.
     turns = [
