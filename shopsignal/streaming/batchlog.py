@@ -65,52 +65,50 @@ class BatchLog:
         if self._done is not None:
             self._done.setdefault(batch, attempt)
 
-    def read(self, kind: str, schema, before: int | None = None, where=None) -> DataFrame | None:
-        """Rows of `kind` from committed attempts (of batches before `before`).
-        Folder names become columns `batch` and `attempt`, so the filter on the
-        committed set, and any `where` on partition columns, prune folders."""
+    def read(self, kind: str, schema, before: int | None = None) -> DataFrame | None:
+        """Rows of `kind` from committed attempts (of batches before `before`)."""
         done = {b: a for b, a in self.committed().items() if before is None or b < before}
-        if not done:
-            return None
-        fs, p = self._fs(f"{self.location}/{kind}")
-        if not fs.exists(p):
+        return self._read_folders(kind, schema, [self.path(kind, b, a) for b, a in sorted(done.items())])
+
+    def _read_folders(self, kind: str, schema, paths: list[str]) -> DataFrame | None:
+        if not paths:
             return None
-        df = self.spark.read.schema(schema).option("basePath", f"{self.location}/{kind}").parquet(
-            f"{self.location}/{kind}"
-        )
-        pairs = [F.struct(F.lit(b).alias("b"), F.lit(a).alias("a")) for b, a in done.items()]
-        df = df.where(F.struct(F.col("batch").alias("b"), F.col("attempt").alias("a")).isin(*pairs))
-        if where is not None:
-            df = df.where(where)
-        return df
+        return self.spark.read.schema(schema).option("basePath", f"{self.location}/{kind}").parquet(*paths)
 
     def write_by_key(self, df: DataFrame, kind: str, key_col: str, batch: int, attempt: str) -> None:
         """Append `df` as `<location>/<kind>/<key_col>=<v>/batch=<N>/attempt=<id>/`:
-        the key first, so a reader lists only the keys it looks up."""
+        the key first, so a reader lists only the keys it looks up. Rows are brought
+        together by key first, so a batch writes few files per key."""
         out = df.withColumns({"batch": F.lit(batch).cast("long"), "attempt": F.lit(attempt)})
+        out = out.hint("rebalance", F.col(key_col))
         out.write.mode("append").partitionBy(key_col, "batch", "attempt").parquet(f"{self.location}/{kind}")
 
     def read_by_key(
         self, kind: str, schema, key_col: str, values: list, before: int | None = None
     ) -> DataFrame | None:
-        """Committed rows of `kind` (of batches before `before`) for the given key
-        values, listing only those values' folders."""
-        done = {b: a for b, a in self.committed().items() if before is None or b < before}
-        if not done:
-            return None
+        """Committed rows of `kind` (of batches before `before`) for the given key values.
+
+        Only those values' folders are listed, and the plan names only the batches that
+        wrote to them, however many batches the log holds."""
+        done = self.committed()
         root = f"{self.location}/{kind}"
         paths = []
         for v in values:
             name = "__HIVE_DEFAULT_PARTITION__" if v is None else str(v)
-            path = f"{root}/{key_col}={name}"
-            fs, p = self._fs(path)
-            if fs.exists(p):
-                paths.append(path)
-        if not paths:
-            return None
-        df = self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
-        pairs = [F.struct(F.lit(b).alias("b"), F.lit(a).alias("a")) for b, a in done.items()]
-        return df.where(F.struct(F.col("batch").alias("b"), F.col("attempt").alias("a")).isin(*pairs))
+            fs, p = self._fs(f"{root}/{key_col}={name}")
+            if not fs.exists(p):
+                continue
+            for st in fs.listStatus(p):
+                folder = st.getPath().getName()
+                b = int(folder[len("batch="):]) if folder.startswith("batch=") else None
+                if b not in done or (before is not None and b >= before):
+                    continue
+                path = f"{root}/{key_col}={name}/{folder}/attempt={done[b]}"
+                # A committed batch can have left this folder to an attempt that died.
+                fs, p2 = self._fs(path)
+                if fs.exists(p2):
+                    paths.append(path)
+        return self._read_folders(kind, schema, paths)
 
     def latest(self, kind: str, before: int | None = None) -> DataFrame | None:
         """The `kind` output of the latest committed batch (for copy-on-write tables)."""

@@ -3,11 +3,13 @@
 import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shopsignal.streaming.batchlog import BatchLog
 from shopsignal.streaming.changes import merge_change_batch
-from shopsignal.streaming.sessions import current_table
+from shopsignal.streaming.sessions import current_table, stream_daily_revenue, stream_session_transactions
 from shopsignal.streaming.snapshots import mark_whole
 
 
@@ -73,3 +75,39 @@ def test_restart_with_another_cadence_keeps_earlier_changes(spark):
         change = spark.createDataFrame([(batch, "U", 1, at, at)], schema)
         out = merge_change_batch(spark, lines, change, location, batch, every)
         assert out.where("FlagReso = 1").count() == batch + 1
+
+
+@pytest.mark.parametrize("job", [stream_daily_revenue, stream_session_transactions])
+def test_stopped_stream_ends_like_one_that_ran_through(spark, root, job, monkeypatch):
+    sessions = spark.read.parquet(f"{root}/web_sessions.parquet").where("shard between '20170901' and '20170912'")
+    landed = tempfile.mkdtemp(prefix="stream-shards-") + "/sessions"
+    # Every shard arrives twice, so sessions also repeat across batches.
+    sessions.unionByName(sessions).repartitionByRange(8, "shard", F.rand(1)).write.parquet(landed)
+    place = lambda: [tempfile.mkdtemp(prefix="stream-restart-") + f"/{part}" for part in ("state", "checkpoint")]
+    rows = lambda df: sorted(df.collect(), key=str)
+    through = rows(job(spark, landed, *place(), 2))
+
+    stopped, commit = place(), BatchLog.commit
+
+    def dies(self, batch, attempt):
+        if batch == 2:
+            raise RuntimeError("stopped between writing a batch and committing it")
+        commit(self, batch, attempt)
+
+    monkeypatch.setattr(BatchLog, "commit", dies)
+    with pytest.raises(StreamingQueryException):
+        job(spark, landed, *stopped, 2)
+    monkeypatch.setattr(BatchLog, "commit", commit)
+    assert through and rows(job(spark, landed, *stopped, 2)) == through
+
+
+def test_plan_names_only_batches_of_the_days_read(spark):
+    log = BatchLog(spark, tempfile.mkdtemp(prefix="stream-plan-"))
+    days = [dt.date(2017, 9, d) for d in range(1, 7)]
+    for batch, day in enumerate(days):
+        a = log.new_attempt()
+        log.write_by_key(spark.createDataFrame([(f"k{i}", day) for i in range(50)], "k string, day date"), "seen", "day", batch, a)
+        log.commit(batch, a)
+    read = log.read_by_key("seen", "k string, batch bigint, attempt string, day date", "day", days[:2])
+    assert read.count() == 100 and len(read.inputFiles()) == 2, "one file per day and batch"
+    assert {r["batch"] for r in read.select("batch").distinct().collect()} == {0, 1}
