@@ -44,6 +44,13 @@ def combine_decisions(parts: DataFrame) -> DataFrame:
     return parts.groupBy("ID_RigheOrdini").agg(F.max("decision").alias("decision"))
 
 
+def new_decisions(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The decisions of `batch` that a merge into `stored` would add or change."""
+    known = stored.select("ID_RigheOrdini", F.col("decision").alias("_known"))
+    both = batch.join(known, "ID_RigheOrdini", "left")
+    return both.where(F.col("_known").isNull() | (F.col("decision") > F.col("_known"))).drop("_known")
+
+
 def apply_decisions(lines: DataFrame, decisions: DataFrame) -> DataFrame:
     """Current lines: deleted lines drop, updated lines take the new flag unless it is
     NULL, lines without a change pass unchanged, changes for unknown lines are ignored."""

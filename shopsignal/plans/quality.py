@@ -12,7 +12,7 @@ from shopsignal.operators import changes as C
 from shopsignal.operators import star as ST
 from shopsignal.plans.storage import materialize, new_location, write_table
 from shopsignal.sources import STAR_TABLES, Tables
-from shopsignal.streaming.changes import merge_change_batch
+from shopsignal.streaming.changes import current_decisions, merge_change_batch
 from shopsignal.streaming.table import VersionedTable
 
 # (foreign key in order_rows, dimension table, its key)
@@ -128,30 +128,46 @@ def current_lines(t: Tables) -> DataFrame:
     return C.apply_decisions(ST.distinct_lines(t.order_rows), decisions)
 
 
+def _files_behind(df: DataFrame) -> str:
+    """A fingerprint of the files that `df` reads, taken without reading their columns."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = df.select(file.cast("decimal(38,0)").alias("file")).distinct()
+    return files.agg(F.concat_ws(":", F.count("file"), F.sum("file")).alias("files")).first()["files"]
+
+
 def order_rows_upsert(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Merge the change feed into the line table at `table` (a new one if not given)
     and return its current lines.
 
     `table` also keeps how far the feed was read: a later run merges only messages
     that arrived since and those without an arrival time, and reading some of them
-    twice changes nothing. The position is committed last, so a run that dies is repeated as a whole."""
+    twice changes nothing. If they decide nothing new and the extract's files are the
+    same, the stored lines are returned and nothing is written. The position is
+    committed last, so a run that dies is repeated as a whole."""
     t = Tables(spark, root)
     location = table or new_location(spark, "order_rows_current")
     position = VersionedTable(spark, f"{location}/position")
     decisions = VersionedTable(spark, f"{location}/decisions")
-    last = position.read()
-    until = last.first()["until"] if last is not None else None
+    lines = VersionedTable(spark, f"{location}/lines")
+    stored = position.read()
+    last = stored.first().asDict() if stored is not None else {}
+    until = last.get("until")
     feed, arrival = t.order_row_changes, F.col("DataCaricamento")
     if until is not None:
         feed = feed.where(arrival.isNull() | (arrival >= F.lit(until)))
-    arrived = materialize(feed.agg(F.greatest(F.max(arrival), F.lit(until).cast("timestamp")).alias("until")))
+    arrived = feed.agg(F.greatest(F.max(arrival), F.lit(until).cast("timestamp")).alias("until"))
+    arrived = materialize(arrived.withColumn("files", F.lit(_files_behind(t.order_rows))))
     # Messages that arrive while this runs belong to the next run.
-    feed = feed.join(F.broadcast(arrived), arrival.isNull() | (arrival <= F.col("until"))).drop("until")
+    feed = feed.join(F.broadcast(arrived), arrival.isNull() | (arrival <= F.col("until"))).drop("until", "files")
+    if last and last.get("files") == arrived.first()["files"]:
+        news = materialize(C.new_decisions(current_decisions(decisions), C.deciding_changes(feed)))
+        if news.isEmpty():
+            return lines.read()
     batch = max(decisions.versions(), default=-1) + 1
     state = merge_change_batch(spark, ST.distinct_lines(t.order_rows), feed, location, batch, decisions=decisions)
-    lines = VersionedTable(spark, f"{location}/lines").commit(batch, state, whole=True)
+    current = lines.commit(batch, state, whole=True)
     position.commit(batch, arrived)
-    return lines
+    return current
 
 
 def order_row_versions(spark: SparkSession, root: str) -> DataFrame:
