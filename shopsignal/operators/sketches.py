@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import math
-from typing import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,40 +17,17 @@ def approx_distinct(df: DataFrame, group: str, columns: dict[str, F.Column], rsd
     return df.groupBy(group).agg(*[estimate(c).cast("double").alias(n) for n, c in columns.items()])
 
 
-def _misra_gries(capacity: int, column: str):
-    """Per-partition frequent-items summary (Misra-Gries) over Arrow batches.
+def heavy_hitters(df: DataFrame, column: str, n: int = 10, tracked: int = 10_000) -> DataFrame:
+    """Top-n non-null items by estimated frequency, in one pass with bounded memory.
 
-    Memory is `capacity` counters plus one batch. Every count is an
-    under-estimate by at most (rows in the partition) / (capacity + 1)."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            counts = pdf[column].value_counts(dropna=False)
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"item": summary.index.astype(object), "count": summary.values.astype("int64")})
-
-    return run
-
-
-def heavy_hitters(df: DataFrame, column: str, n: int = 10, capacity: int = 5000) -> DataFrame:
-    """Top-n items by estimated frequency, in one pass with bounded memory.
-
-    Each partition keeps a Misra-Gries summary of `capacity` counters; the
-    summaries (at most `capacity` rows per partition) are summed per item.
-    An item's estimate is below its true count by at most N/(capacity+1) in
-    total, so every item above that share of the rows is found."""
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _misra_gries(capacity, column), "item string, count long"
-    )
-    est = summaries.groupBy("item").agg(F.sum("count").cast("double").alias("est"))
-    order = [F.desc("est"), F.asc("item")]
-    top = est.orderBy(*order).limit(n)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-        F.col("item").alias(column),
-        F.col("est"),
+    Each task keeps a sketch of at most `tracked` items and the sketches are merged. An
+    estimate is off by at most 3.5 / `tracked` of the rows, so every item above that
+    share is found; items that are still tracked compete for the last places, ties to
+    the smaller item."""
+    # The sketch takes fewer items asked for than tracked; all of them are ranked below.
+    sketch = F.call_function("approx_top_k", F.col(column), F.lit(tracked), F.lit(tracked))
+    found = df.where(F.col(column).isNotNull()).agg(F.explode(sketch).alias("e")).select(
+        F.col("e.item").alias(column), F.col("e.count").cast("double").alias("est")
     )
+    order = [F.desc("est"), F.asc(column)]
+    return found.orderBy(*order).limit(n).select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), column, "est")

@@ -212,10 +212,10 @@ def approx_daily_customers(spark: SparkSession, root: str, rsd: float = 0.01) ->
     return approx_distinct(s, "date", {"est_cookies": F.col("fullVisitorId"), "est_customers": F.col("_id")}, rsd)
 
 
-def approx_top_visitors(spark: SparkSession, root: str, n: int = 10, capacity: int = 5000) -> DataFrame:
-    """Cookies with the most exported rows (bots, shop tablets), from per-partition
-    bounded-memory summaries."""
+def approx_top_visitors(spark: SparkSession, root: str, n: int = 10, tracked: int = 10_000) -> DataFrame:
+    """Cookies with the most exported rows (bots, shop tablets), from a frequency
+    sketch of at most `tracked` cookies."""
     from shopsignal.operators.sketches import heavy_hitters
 
-    hh = heavy_hitters(_sessions(spark, root), "fullVisitorId", n, capacity)
+    hh = heavy_hitters(_sessions(spark, root), "fullVisitorId", n, tracked)
     return hh.withColumnRenamed("est", "est_sessions")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopsignal.functions import login_ids, session_date
+from shopsignal.operators.sketches import heavy_hitters
 from shopsignal.plans import web
 from shopsignal.sources import Tables
 
@@ -27,3 +28,12 @@ def test_top_visitors_stay_within_the_error_bound(spark, root):
     exact, rows = dict(sessions.groupBy("fullVisitorId").count().collect()), sessions.count()
     for r in web.approx_top_visitors(spark, root).collect():
         assert abs(r["est_sessions"] - exact[r["fullVisitorId"]]) <= 0.001 * rows
+    assert len(web.approx_top_visitors(spark, root).collect()) == 10
+
+
+def test_frequent_items_of_odd_columns(spark):
+    rows = [("a",)] * 5 + [("c",)] * 3 + [("b",)] * 3 + [("",)] + [(None,)] * 9
+    table = spark.createDataFrame(rows, "v string")
+    got = [tuple(r) for r in heavy_hitters(table, "v", 3).collect()]
+    assert got == [(1, "a", 5.0), (2, "b", 3.0), (3, "c", 3.0)]
+    assert heavy_hitters(table.limit(0), "v").count() == 0
