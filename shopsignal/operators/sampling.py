@@ -27,6 +27,15 @@ def stratified_split(
     return ranked.withColumn("is_train", F.col("_pos") < ceil_fraction(p, F.col("_n"))).drop("_h", "_pos", "_n")
 
 
+def at_most(df: DataFrame, label: str, key: str, most: int, seed: int = 1234) -> DataFrame:
+    """All rows, or a seeded share of each label value of about `most` rows in total."""
+    rows = df.count()
+    if rows <= most:
+        return df
+    share = stratified_split(df, label, key, Fraction(most, rows), seed)
+    return share.where("is_train").drop("is_train")
+
+
 def class_weights(split: DataFrame, label: str) -> DataFrame:
     """Per label value: training rows and the weight n / (classes * rows) that gives
     every class the same total weight. One row per class, so it is safe to broadcast."""
