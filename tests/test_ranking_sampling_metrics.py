@@ -106,3 +106,12 @@ def test_auc_matches_pair_count(spark, pairs):
         return
     want = sum(1.0 if a > b else 0.5 if a == b else 0.0 for a in p for b in n) / (len(p) * len(n))
     assert abs(got["auc"] - want) < 1e-12
+
+
+def test_bounded_share_keeps_the_mix_of_labels(spark):
+    rows = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(2000)], "id long, label int")
+    share = SP.at_most(rows, "label", "id", 200)
+    assert dict(share.groupBy("label").count().collect()) == {0: 180, 1: 20}
+    assert share.columns == rows.columns
+    assert sorted(share.collect()) == sorted(SP.at_most(rows.repartition(5), "label", "id", 200).collect())
+    assert SP.at_most(rows, "label", "id", 2000).count() == 2000
