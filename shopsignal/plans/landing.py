@@ -18,6 +18,9 @@ from shopsignal.streaming.table import VersionedTable
 
 KEY = [f"key_{i}" for i in range(len(S.SESSION_KEY))]
 HITS_AT = "hits_at"
+#: Sessions that need a closer look are marked by a hash of so many values (a power of two),
+#: which bounds the list.
+MARKS = 1 << 22
 
 
 def _events(action: str) -> Column:
@@ -44,10 +47,28 @@ SESSION_COLUMNS = {
 }
 
 
-def _merged(rows: DataFrame, *more: str) -> DataFrame:
+def _merged(rows: DataFrame, *more: Column) -> DataFrame:
     """One row per session, with its earliest shard; copies agree on all else."""
-    others = [F.first(c).alias(c) for c in (*SESSION_COLUMNS, *more) if c != "first_shard"]
-    return rows.groupBy(*KEY).agg(F.min("first_shard").alias("first_shard"), *others)
+    others = [F.first(c).alias(c) for c in SESSION_COLUMNS if c != "first_shard"]
+    return rows.groupBy(*KEY).agg(F.min("first_shard").alias("first_shard"), *others, *more)
+
+
+def _new_hits(rows: DataFrame, lot: DataFrame) -> DataFrame:
+    """The `hits` of each session that `lot` does not know yet, once.
+
+    Nearly all sessions are new and came once. Their rows stay where they are read; only
+    rows that share a mark with a known or repeated session are brought together."""
+    mark = F.col(KEY[-1]).bitwiseAND(F.lit(MARKS - 1))
+    new = F.col("_known").isNull()
+    marked = F.broadcast(lot.where(~new | (F.col("_copies") > 1)).select(mark.alias("_mark")).distinct())
+    rows = rows.select(*KEY, "fullVisitorId", "date", "hits", mark.alias("_mark"))
+    once = rows.join(marked, "_mark", "left_anti").drop("_mark")
+    others = rows.join(marked, "_mark", "left_semi").groupBy(*KEY).agg(
+        *[F.first(c).alias(c) for c in ("fullVisitorId", "date", "hits")]
+    )
+    wanted = lot.where(new).select(*[F.col(k).alias(f"_{k}") for k in KEY])
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in KEY]
+    return once.unionByName(others.join(wanted, same, "left_semi"))
 
 
 def _lots(spark: SparkSession, store: str) -> tuple[VersionedTable, DataFrame | None]:
@@ -62,16 +83,16 @@ def land_sessions(sessions: DataFrame, store: str) -> None:
     table, stored = _lots(spark, store)
     key = [F.col(c).alias(k) for c, k in zip(S.SESSION_KEY, KEY)]
     flat = S.session_fingerprint(sessions).select(*key, *[of(c).alias(c) for c, of in SESSION_COLUMNS.items()], "hits")
-    # Kept for both tables, so the raw sessions are read and compared once.
-    lot = write_table(_merged(flat, "hits"), new_location(spark, "arrived", store))
+    lot = write_table(_merged(flat, F.count(F.lit(1)).alias("_copies")), new_location(spark, "arrived", store))
     if stored is not None:
         known = stored.groupBy(*KEY).agg(F.min("first_shard").alias("_known"))
-        lot = lot.join(known, KEY, "left").where(F.col("_known").isNull() | (F.col("first_shard") < F.col("_known")))
+        lot = lot.join(known, KEY, "left")
     else:
         lot = lot.withColumn("_known", F.lit(None).cast("string"))
     hits_at = new_location(spark, "hits", store)
-    hits = lot.where(F.col("_known").isNull()).select(*KEY, "fullVisitorId", "date", F.explode("hits").alias("hit"))
+    hits = _new_hits(flat, lot).select(*KEY, "fullVisitorId", "date", F.explode("hits").alias("hit"))
     write_table(hits.select(*KEY, "fullVisitorId", "date", "hit.*"), hits_at)
+    lot = lot.where(F.col("_known").isNull() | (F.col("first_shard") < F.col("_known")))
     table.commit(max(table.versions(), default=-1) + 1, lot.select(*KEY, *SESSION_COLUMNS, F.lit(hits_at).alias(HITS_AT)))
 
 

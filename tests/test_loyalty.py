@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from oracle import duck
 from shopsignal.operators import lifetime
 from shopsignal.plans import landing, summaries
-from shopsignal.sources import Tables
+from shopsignal.sources import SCHEMAS, Tables
 
 RANGE = ("2017-03-01", "2017-05-31")
 
@@ -90,3 +90,23 @@ def test_shards_may_land_in_any_order_and_again(spark, root, tmp_path):
     assert once.count() == lots.count() > 0 and once.exceptAll(lots).isEmpty()
     once, lots = (landing.landed_hits(spark, f"{tmp_path}/{x}") for x in ("once", "lots"))
     assert once.count() == lots.count() > 0 and once.exceptAll(lots).isEmpty()
+
+
+def test_only_repeated_sessions_are_brought_together_with_their_hits(spark, tmp_path):
+    """Three made-up sessions: one came once, one twice in a shard, one in two shards."""
+
+    def row(visitor, shard):
+        hits = [{"hitNumber": n, "time": n, "type": "PAGE", "page": {"pagePath": f"/it/{n}"}} for n in (1, 2)]
+        return {"fullVisitorId": visitor, "visitId": 1, "visitStartTime": 1, "date": "20170301", "shard": shard,
+                "customDimensions": [], "hits": hits}
+
+    shards = [("once", "20170301"), ("twice", "20170301"), ("twice", "20170301"), ("late", "20170302"), ("late", "20170301")]
+    sessions = spark.createDataFrame([row(*x) for x in shards], SCHEMAS["web_sessions"])
+    for _ in range(2):
+        landing.land_sessions(sessions, f"{tmp_path}/store")
+        hits = landing.landed_hits(spark, f"{tmp_path}/store").groupBy("fullVisitorId").count()
+        assert {tuple(r) for r in hits.collect()} == {("once", 2), ("twice", 2), ("late", 2)}
+    found = landing.landed_sessions(spark, f"{tmp_path}/store").select("fullVisitorId", "first_shard")
+    assert sorted(map(tuple, found.collect())) == [(v, "20170301") for v in ("late", "once", "twice")]
+    # Whole sessions are large, so what is sorted and merged holds none of their hits.
+    assert "hits" not in spark.read.parquet(f"{tmp_path}/store/arrived/*").columns
