@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from folders import data_root
-from shopsignal.operators import sampling
+from shopsignal.operators import model, sampling
 from shopsignal.plans import bookings, returns, segments
 
 
@@ -56,3 +56,13 @@ def test_kmeans_segments_cover_every_customer(spark, root):
     seg = segments.rfm_kmeans_segments(spark, root)
     assert seg.count() == web.rfm_metrics(spark, root).count()
     assert seg.select(F.countDistinct("segment")).first()[0] <= 5
+
+
+def test_a_fit_uses_no_more_partitions_than_its_rows_need(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "40")
+        wanted = {rows: model.fit_partitions(spark.range(rows)) for rows in (10, 1_500_001, 90_000_000)}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert wanted == {10: 8, 1_500_001: 31, 90_000_000: 40}
