@@ -1,6 +1,7 @@
 """Model jobs: valid probabilities, fit on training rows only, saved model reproduces scores."""
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from folders import data_root
@@ -66,3 +67,13 @@ def test_a_fit_uses_no_more_partitions_than_its_rows_need(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert wanted == {10: 8, 1_500_001: 31, 90_000_000: 40}
+
+
+def test_forest_keeps_node_ids_and_stays_the_same(spark):
+    rows = [(float(i % 7 < 3), 1.0 + i % 2, Vectors.dense(i % 7, i % 11, i % 13)) for i in range(400)]
+    data = spark.createDataFrame(rows, ["label", "weight", "features"]).coalesce(1)
+    kept = model.forest(num_trees=5, max_depth=6)
+    assert kept.getCacheNodeIds()
+    walked = model.forest(num_trees=5, max_depth=6).setCacheNodeIds(False)
+    trees = [[t.toDebugString.split("\n", 1)[1] for t in f.fit(data).trees] for f in (kept, walked)]
+    assert trees[0] == trees[1]
