@@ -279,8 +279,10 @@ def stream_behaviour_counts(
             F.sum("zoomOpenCount").alias("zoomOpenCount"), F.sum("returnPolicyCount").alias("returnPolicyCount")
         )
 
+    # Copies agree on ids and orders, so only sessions that count need to be compared and remembered.
+    counted = login_id("customDimensions").isNotNull() & (F.size(_transaction_ids()) > 0)
     t = _merge_table(
-        spark, source_dir, location, checkpoint, columns, None, aggregate, combine, max_files_per_trigger, compact_every
+        spark, source_dir, location, checkpoint, columns, counted, aggregate, combine, max_files_per_trigger, compact_every
     )
     schema = "emailHashed string, transactionId string, zoomOpenCount bigint, returnPolicyCount bigint"
     if t is None:

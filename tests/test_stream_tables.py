@@ -7,9 +7,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from shopsignal.sources import SCHEMAS
 from shopsignal.streaming.batchlog import BatchLog
 from shopsignal.streaming.changes import merge_change_batch
-from shopsignal.streaming.sessions import current_table, stream_daily_revenue, stream_session_transactions
+from shopsignal.streaming.sessions import (
+    SEEN_SCHEMA,
+    current_table,
+    stream_behaviour_counts,
+    stream_daily_revenue,
+    stream_session_transactions,
+)
 from shopsignal.streaming.snapshots import mark_whole
 
 
@@ -111,3 +118,25 @@ def test_plan_names_only_batches_of_the_days_read(spark):
     read = log.read_by_key("seen", "k string, batch bigint, attempt string, day date", "day", days[:2])
     assert read.count() == 100 and len(read.inputFiles()) == 2, "one file per day and batch"
     assert {r["batch"] for r in read.select("batch").distinct().collect()} == {0, 1}
+
+
+def test_behaviour_stream_remembers_only_sessions_with_a_customer_and_an_order(spark):
+    def session(visit, customer, order, shard):
+        # Made-up sessions for this test.
+        hits = [{"type": "EVENT", "eventInfo": {"eventAction": "zoom_open"}}]
+        if order:
+            hits.append({"type": "TRANSACTION", "transaction": {"transactionId": order}})
+        return {
+            "fullVisitorId": "v", "visitId": visit, "visitNumber": 1, "visitStartTime": visit, "date": "20170901",
+            "totals": {}, "customDimensions": [{"index": 48, "value": customer}], "hits": hits, "shard": shard,
+        }
+
+    rows = [session(1, "ann", "A1", "20170901"), session(2, "ann", None, "20170901"), session(3, None, "A2", "20170901")]
+    rows += [session(1, "ann", "A1", "20170902"), session(4, "ann", "A1", "20170902")]
+    at = tempfile.mkdtemp(prefix="stream-behaviour-")
+    sessions = spark.createDataFrame(rows, SCHEMAS["web_sessions"])
+    sessions.repartitionByRange(2, "shard").write.parquet(f"{at}/shards")
+    got = stream_behaviour_counts(spark, f"{at}/shards", f"{at}/state", f"{at}/checkpoint", 1)
+    assert [tuple(r) for r in got.collect()] == [("ann", "A1", 2, 0)]
+    seen = BatchLog(spark, f"{at}/state").read_by_key("seen", SEEN_SCHEMA, "session_day", [dt.date(2017, 9, 1)])
+    assert sorted(r["_k1"] for r in seen.collect()) == [1, 4]
