@@ -283,7 +283,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     )
     weight = met.groupBy("id").agg(F.sum("n").alias("weight"))
     hubs = met.join(weight, "id").groupBy("key").agg(F.max_by("id", F.struct("weight", "id")).alias("hub"))
-    starred = (
+    starred = materialize(
         met.join(hubs, "key")
         .where("id != hub")
         .select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b"))
