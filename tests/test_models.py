@@ -89,3 +89,16 @@ def test_forest_keeps_node_ids_and_stays_the_same(spark):
     walked = model.forest(num_trees=5, max_depth=6).setCacheNodeIds(False)
     trees = [[t.toDebugString.split("\n", 1)[1] for t in f.fit(data).trees] for f in (kept, walked)]
     assert trees[0] == trees[1]
+
+
+def test_a_fit_builds_its_features_once(spark, monkeypatch):
+    class Reader:
+        def fit(self, rows):
+            self.rows, self.kept = rows, rows.storageLevel.useMemory
+            return self
+
+    reader = Reader()
+    monkeypatch.setattr(model, "learner", lambda *settings: reader)
+    same = [F.lit(1).alias(c) for c in (*model.CATEGORICAL, *model.NUMERIC, model.LABEL, "weight")]
+    model.fit_model(spark.range(20).select(F.col("id").alias(model.KEY), *same))
+    assert reader.kept and not reader.rows.storageLevel.useMemory
